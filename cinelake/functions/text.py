@@ -33,6 +33,7 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 # Regular expressions (Java syntax) for the accepted spellings of numbers and times.
 WHOLE_OR_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 SIGNED_DIGITS = "^[+-]?[0-9]+$"
+FLOATING = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 TEXT_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 
 SQL_TYPES = {
@@ -45,8 +46,10 @@ SQL_TYPES = {
 
 
 def literal(value: str) -> str:
-    """Quote a Python string as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a Python string as a Spark SQL string literal; control characters become ``\\uXXXX``."""
+    body = value.replace("\\", "\\\\").replace("'", "\\'")
+    body = "".join(f"\\u{ord(c):04x}" if ord(c) < 0x20 else c for c in body)
+    return "'" + body + "'"
 
 
 def ident(name: str) -> str:
@@ -100,6 +103,11 @@ def decimal_number(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {literal(WHOLE_OR_DECIMAL)} THEN try_cast({text} AS DOUBLE) END"
 
 
+def floating_number(text: str) -> str:
+    """Decimal or exponent text as a double (``2.5``, ``1.0E-4``), else NULL."""
+    return f"CASE WHEN {text} RLIKE {literal(FLOATING)} THEN try_cast({text} AS DOUBLE) END"
+
+
 def truncate_chars(text: str, length: int) -> str:
     """First ``length`` characters (code points), as a ``VARCHAR(length)`` column stores them."""
     return f"substr({text}, 1, {int(length)})"

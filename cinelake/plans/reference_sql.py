@@ -140,7 +140,7 @@ RATING_LINES_REJECTED_SQL = (
 )
 
 MERGE_RATING_DELIVERIES_SQL = (
-    "SELECT user_id, movie_id, arg_max(rating, ord) AS rating, max(rated_at) AS rated_at FROM ("
+    "SELECT user_id, movie_id, arg_max({'r': rating}, ord).r AS rating, max(rated_at) AS rated_at FROM ("
     "SELECT r.user_id, r.movie_id, r.rating, r.rated_at, "
     "(r.rated_at, l.file_modified, r.file_name, r.line_no) AS ord "
     f"FROM ({_ratings()}) r JOIN rating_lines l ON r.file_name = l.file_name AND r.line_no = l.line_no "

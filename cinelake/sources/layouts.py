@@ -48,3 +48,6 @@ RATINGS_DECIMAL = Layout(
 GENRE_TABLE = Layout(
     "genre_table", (("title", "string"), ("year", "int"), ("rating", "int")), sep="\t"
 )
+
+# A report as its comma-text export holds it.
+REPORT_TEXT = Layout("report", (("title", "string"), ("year", "string"), ("avrating", "double")))

@@ -76,7 +76,7 @@ def _hive_value(raw: str, kind: str) -> str:
     if kind == "timestamp":
         return T.text_timestamp(raw)
     if kind == "double":
-        return T.decimal_number(raw)
+        return T.floating_number(raw)
     raise ValueError(f"unsupported column type {kind!r}")
 
 
