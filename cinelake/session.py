@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
@@ -36,11 +38,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Reused intermediate results survive lost executors: tasks that read them
-    reread the checkpoint files instead of recomputing from the sources.
+    This cuts the lineage: later stages, and tasks rerun after a lost
+    executor, read these files instead of recomputing from the sources. The
+    data is computed once (unlike an eager RDD checkpoint, which runs the plan
+    twice), and the written size is known to the optimizer, so joins against
+    it are planned from real statistics.
     """
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def maybe_materialize(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
+    """:func:`materialize` when a checkpoint folder is configured, else ``df`` itself."""
+    try:
+        checkpoint_dir(spark)
+    except RuntimeError:
+        return df
+    return materialize(spark, df, name)

@@ -28,27 +28,34 @@ def fields_sql(layout: Layout, dialect: str = T.HIVE, line: str = "line") -> str
     raise ValueError(f"unknown dialect {dialect!r}; expected one of {T.DIALECTS}")
 
 
-def typed_columns_sql(
+def typed_values_sql(
     layout: Layout,
     dialect: str = T.HIVE,
     varchar: Mapping[str, int] | None = None,
-) -> list[str]:
-    """SQL for each typed column, reading from the ``_fields`` column."""
+) -> list[tuple[str, str]]:
+    """``(name, SQL)`` of each typed column, reading from the ``_fields`` column."""
     varchar = dict(varchar or {})
     out = []
     for i, (name, kind) in enumerate(layout.columns):
         if dialect == T.HIVE:
-            raw = T.hive_field(FIELDS, i)
-            expr = _hive_value(raw, kind)
+            expr = _hive_value(T.hive_field(FIELDS, i), kind)
         else:
-            raw = f"{FIELDS}._c{i}"
-            expr = _csv_value(raw, kind)
+            expr = _csv_value(f"{FIELDS}._c{i}", kind)
         if name in varchar:
             expr = T.truncate_chars(expr, varchar[name])
-        out.append(f"{expr} AS {T.ident(name)}")
+        out.append((name, expr))
     return out
 
 
+def typed_columns_sql(
+    layout: Layout,
+    dialect: str = T.HIVE,
+    varchar: Mapping[str, int] | None = None,
+) -> list[str]:
+    """``SQL AS name`` for each typed column, reading from the ``_fields`` column."""
+    return [f"{expr} AS {T.ident(name)}" for name, expr in typed_values_sql(layout, dialect, varchar)]
+
+
 def parse_lines(
     lines: DataFrame,
     layout: Layout,
@@ -65,7 +72,13 @@ def parse_lines(
     if dialect == T.RFC4180:
         lines = lines.where(F.expr(T.drop_trailing_cr("line")) != "")
     cut = lines.selectExpr(*[T.ident(c) for c in keep], f"{fields_sql(layout, dialect)} AS {FIELDS}")
-    return cut.selectExpr(*[T.ident(c) for c in keep], *typed_columns_sql(layout, dialect, varchar))
+    # The typed values come out of a one-row generator. Catalyst pushes a filter
+    # through a projection by inlining the projected expression into it, so a
+    # filter on several typed columns would re-run the split once per
+    # predicate; it never pushes a filter on generated columns below the
+    # generator. Filters on the kept columns still reach the scan.
+    values = ", ".join(f"{T.literal(name)}, {expr}" for name, expr in typed_values_sql(layout, dialect, varchar))
+    return cut.selectExpr(*[T.ident(c) for c in keep], f"inline(array(named_struct({values})))")
 
 
 def _hive_value(raw: str, kind: str) -> str:
