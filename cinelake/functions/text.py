@@ -80,10 +80,12 @@ def whole_number(text: str, sql_type: str = "INT") -> str:
     empty part means 0); NULL when it does not fit ``sql_type``. Anything else
     (spaces, exponents, letters, empty text) is NULL.
     """
-    head = f"regexp_extract({text}, '^([+-]?[0-9]*)', 1)"
+    # Once the text is known to be well formed, the part before the dot is a
+    # signed whole number, or just a sign or nothing (``.5``, ``-.5``), which is 0.
+    head = f"substring_index({text}, '.', 1)"
     value = (
-        f"CASE WHEN {head} RLIKE '[0-9]' THEN try_cast({head} AS {sql_type}) "
-        f"ELSE CAST(0 AS {sql_type}) END"
+        f"coalesce(try_cast({head} AS {sql_type}), "
+        f"CASE WHEN length({head}) <= 1 THEN CAST(0 AS {sql_type}) END)"
     )
     return f"CASE WHEN {text} RLIKE {literal(WHOLE_OR_DECIMAL)} THEN {value} END"
 
