@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinelake.functions.text import HIVE, ident, literal
 from cinelake.sources.layouts import Layout
@@ -124,3 +124,23 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"{database}.{table}")
+
+
+def films_in_genre_sql(spark: SparkSession, database: str, genre: str, table: str = "movies") -> DataFrame:
+    """Film rows of a registered film table matching ``genre``, through parameterised SQL.
+
+    The table name and the pattern are bound as parameters, never pasted into
+    the statement, so any genre text is safe.
+    """
+    return spark.sql(
+        "SELECT * FROM IDENTIFIER(:table) WHERE genres RLIKE :genre",
+        args={"table": f"{database}.{table}", "genre": genre},
+    )
+
+
+def any_source_file(spark: SparkSession, database: str, table: str) -> str | None:
+    """Path of the file holding one arbitrary row of a file-backed table, or None when empty."""
+    row = read_table(spark, database, table).select(
+        F.col("_metadata.file_path").alias("path")
+    ).limit(1).first()
+    return row["path"] if row else None
