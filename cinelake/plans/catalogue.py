@@ -15,7 +15,7 @@ from cinelake.functions.text import HIVE, RFC4180
 from cinelake.functions.titles import clean_title, short_title, title_year
 from cinelake.operators.genre import films_matching
 from cinelake.operators.quality import rejected_lines
-from cinelake.operators.requests import validate_requests
+from cinelake.operators.requests import latest_valid_per_target, request_log, validate_requests
 from cinelake.sources import landing as LD
 from cinelake.sources import layouts as L
 from cinelake.sources.parse import parse_lines
@@ -110,3 +110,18 @@ def validate_genre_requests(spark: SparkSession, log_dir: str) -> DataFrame:
     """Every report request with its verdict: ``request_id, valid, reason``."""
     requests = LD.landing_table(spark, log_dir, LD.GENRE_REQUESTS)
     return validate_requests(requests).select("request_id", "valid", "reason")
+
+
+def request_outcomes(spark: SparkSession, log_dir: str) -> DataFrame:
+    """What serving the request log does with each request, decided before anything runs.
+
+    ``outcome`` is ``ran`` for the last valid request of each target (database
+    and table, compared without case), ``superseded`` for earlier valid
+    requests of the same target and ``skipped`` for invalid ones, whose
+    ``reason`` names the first failed check.
+    """
+    requests = LD.landing_table(spark, log_dir, LD.GENRE_REQUESTS)
+    checked = validate_requests(requests)
+    return request_log(checked, latest_valid_per_target(checked)).select(
+        "request_id", "genre", "database_name", "table_name", "outcome", "reason"
+    )

@@ -17,9 +17,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "cinelake", conf: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``."""
+def build_session(
+    app_name: str = "cinelake", conf: dict[str, str] | None = None, persistent_catalog: bool = False
+) -> SparkSession:
+    """Get or create a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    Jobs run as separate applications share tables only through a persistent
+    catalog; ``persistent_catalog`` turns on Spark's Hive metastore support
+    (configured with the usual ``spark.hadoop.hive.metastore.*`` settings).
+    """
     builder = SparkSession.builder.appName(app_name)
+    if persistent_catalog:
+        builder = builder.enableHiveSupport()
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
