@@ -2,43 +2,93 @@
 
 The table holds each user's latest rating of each film together with where
 it came from (``file_modified``, ``file_name``, ``line_no``), so that a later
-merge can tell which of two rows wins. Each merge writes a complete new
-version into a fresh folder and then points the table at it, so readers never
-see a half-written table and a failed merge leaves the previous version in
-place. Merging files already merged reproduces the same rows.
+merge can tell which of two rows wins (see :mod:`cinelake.operators.merge`).
+
+The table is stored bucketed by ``(user_id, movie_id)``. A merge reduces the
+new rows to one winner per key (combined on the map side), shuffles only that
+batch into the table's buckets, and full-outer-joins it with the stored rows
+bucket by bucket: the stored table, which grows with every delivery, is
+scanned but never shuffled. The result is written, bucketed again, into a
+fresh folder and the table is then pointed at it, so readers never see a
+half-written table and a failed merge leaves the previous version in place.
+Merging rows already merged reproduces the same table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelake.operators.merge import KEY, PAYLOAD, latest_per_key, mergeable
+from cinelake.operators.merge import KEY, ORDER, PAYLOAD, latest_per_key, mergeable
 from cinelake.sinks import catalog
 
 COLUMNS = [*KEY, *PAYLOAD]
 
 
 def merge_rating_rows(
-    spark: SparkSession, store_root: str, database: str, table: str, rows: DataFrame
+    spark: SparkSession,
+    store_root: str,
+    database: str,
+    table: str,
+    rows: DataFrame,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert typed rating rows (with ``file_modified``) into ``database.table``; return it.
 
-    Rows lacking a user, film or time are not merged.
+    Rows lacking a user, film or time are not merged. A new table gets
+    ``buckets`` buckets, by default the session's shuffle partitions: the
+    batch's own aggregation then already lands in the table's buckets and is
+    shuffled once. Size it at about one bucket per 128 MB of stored rows.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     database = catalog.require_identifier(database, "database")
     table = catalog.require_identifier(table, "table")
-    catalog.ensure_database(spark, database, f"{store_root.rstrip('/')}/{database}.db")
-    batch = mergeable(rows).select(*COLUMNS)
-    exists = catalog.table_exists(spark, database, table)
-    if exists:
-        batch = catalog.read_table(spark, database, table).select(*COLUMNS).unionByName(batch)
-    merged = latest_per_key(batch)
-    location = f"{store_root.rstrip('/')}/{database}.db/{table}/v-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(location)
-    if exists:
-        catalog.switch_location(spark, database, table, location)
-    else:
-        catalog.create_table_at(spark, database, table, location)
+    root = store_root.rstrip("/")
+    catalog.ensure_database(spark, database, f"{root}/{database}.db")
+    batch = latest_per_key(mergeable(rows).select(*COLUMNS))
+    location = f"{root}/{database}.db/{table}/v-{uuid.uuid4().hex}"
+    if not catalog.table_exists(spark, database, table):
+        _write_bucketed(batch, database, table, location, buckets)
+        return catalog.read_table(spark, database, table)
+
+    current = catalog.read_table(spark, database, table)
+    stored_buckets = _bucket_count(spark, database, table) or buckets
+    merged = upsert(current, batch)
+    staged = f"{table}__next_{uuid.uuid4().hex[:12]}"
+    _write_bucketed(merged, database, staged, location, stored_buckets)
+    catalog.drop_table(spark, database, staged)
+    catalog.switch_location(spark, database, table, location)
     return catalog.read_table(spark, database, table)
+
+
+def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``current`` replaced by ``batch`` rows that win on the merge order; new keys added."""
+    c, b = current.alias("c"), batch.alias("b")
+    joined = c.join(b, [F.col(f"c.{k}") == F.col(f"b.{k}") for k in KEY], "full_outer")
+    newer = F.col("c.rated_at").isNull() | (
+        F.col("b.rated_at").isNotNull()
+        & (F.struct(*[F.col(f"b.{o}") for o in ORDER]) > F.struct(*[F.col(f"c.{o}") for o in ORDER]))
+    )
+    return joined.select(
+        *[F.coalesce(F.col(f"c.{k}"), F.col(f"b.{k}")).alias(k) for k in KEY],
+        *[F.when(newer, F.col(f"b.{p}")).otherwise(F.col(f"c.{p}")).alias(p) for p in PAYLOAD],
+    )
+
+
+def _write_bucketed(df: DataFrame, database: str, table: str, location: str, buckets: int) -> None:
+    (
+        df.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, *KEY)
+        .sortBy(*KEY)
+        .option("path", location)
+        .saveAsTable(f"{database}.{table}")
+    )
+
+
+def _bucket_count(spark: SparkSession, database: str, table: str) -> int | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.qualified(database, table)}").collect():
+        if row[0] == "Num Buckets":
+            return int(row[1])
+    return None
