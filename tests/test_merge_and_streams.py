@@ -97,3 +97,18 @@ def test_report_stream_tracks_landed_files(spark, scratch_dir):
         seen.append(sorted(tuple(r) for r in streams.read_current_report(spark, report).collect()))
     assert seen[0] == [("Orbit ", "1999", 3.5)]
     assert seen[1] == seen[2] == [("Orbit ", "1999", 3.5), ("Signal ", "2001", 5.0)]
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
+    kept = spark.createDataFrame([(1, "Orbit (1999)")], "movie_id INT, title_key STRING")
+    batch = spark.createDataFrame(
+        [(1, 1, 4, 1), (2, 1, 2, 2), (3, 1, None, 3)], "user_id INT, movie_id INT, rating INT, rated_at BIGINT"
+    )
+    report = os.path.join(scratch_dir, "report")
+    streams.add_batch_to_report(batch, 0, kept, report)
+    streams.add_batch_to_report(batch, 0, kept, report)
+    assert [tuple(r) for r in streams.read_current_report(spark, report).collect()] == [("Orbit ", "1999", 3.0)]
+    streams.add_batch_to_report(batch, 1, kept, report)
+    assert [tuple(r) for r in streams.read_current_report(spark, report).collect()] == [("Orbit ", "1999", 3.0)]
+    second = [p for p in os.listdir(report) if p.startswith("batch-000000001")]
+    assert spark.read.parquet(os.path.join(report, second[0])).first()["rated"] == 4
