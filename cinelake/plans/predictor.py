@@ -101,9 +101,10 @@ def predict(mean: float, films: DataFrame, users: DataFrame, pairs: DataFrame) -
 
 def rating_predictor(spark: SparkSession, log_dir: str) -> DataFrame:
     """Predicted stars for every (user, film) pair rated after the cut-off."""
-    rows = usable_ratings(rating_rows(spark, log_dir, dialect=RFC4180))
-    # Every fitting round rereads the training rows: keep them parsed, not as text.
-    train = maybe_materialize(spark, rows.where(F.col("rated_at") < CUTOFF), "train")
+    # Training and test pairs both come from the typed rows, and every fitting
+    # round rereads the training rows: keep them parsed, not as text.
+    rows = maybe_materialize(spark, usable_ratings(rating_rows(spark, log_dir, dialect=RFC4180)), "ratings")
+    train = rows.where(F.col("rated_at") < CUTOFF)
     mean, films, users = fit_biases(train)
     return predict(mean, films, users, test_pairs(rows))
 
