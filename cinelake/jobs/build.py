@@ -36,11 +36,14 @@ def build_genre_table(
     database: str = "films",
     genre: str = "Sci-Fi",
     table: str = "scifi",
+    dialect: str = HIVE,
 ) -> DataFrame:
     """Store the genre report of ``genre`` as ``database.table`` unless it exists; return the table.
 
-    Invalid names, an invalid pattern or a missing source folder fail the job
-    before anything is written.
+    ``dialect`` is how the source tables read the text (see
+    :mod:`cinelake.functions.text`); ``rfc4180`` keeps titles holding commas
+    and averages decimal stars. Invalid names, an invalid pattern or a missing
+    source folder fail the job before anything is written.
     """
     database = catalog.require_identifier(database, "database")
     table = catalog.require_identifier(table, "table")
@@ -48,7 +51,7 @@ def build_genre_table(
     lake.require_folders(
         spark, lake.folder(lake_root, lake.MOVIES), lake.folder(lake_root, lake.RATINGS)
     )
-    register_sources(spark, lake_root, database)
+    register_sources(spark, lake_root, database, dialect)
     if not catalog.table_exists(spark, database, table):
         films = catalog.read_table(spark, database, "movies")
         ratings = catalog.read_table(spark, database, "ratings")
