@@ -1,45 +1,68 @@
-"""Delivered text files as a stream of numbered lines.
-
-Each landed file is one record of the file source (``wholetext``), cut into
-its lines and numbered, so every row keeps its file and line number, exactly
-like a row of the landing log. Delivery files are bounded (tens of thousands
-of lines), so a file fits comfortably in one task; many files are processed
-in parallel. The file source records which files it took in the query's
-checkpoint, so a restarted query neither loses nor repeats a file.
+"""Delivered text files as a stream of lines, and line numbers for a micro-batch.
+
+Files are read by the plain text source, split like any large file, so one
+huge delivery is spread over many tasks. The file source records which files
+it took in the query's checkpoint, so a restarted query neither loses nor
+repeats a file.
+
+Line numbers are not part of a text split. :func:`number_lines` restores them
+for one micro-batch: inside a task the lines of a split come in file order,
+so a row's position within its split plus the number of lines in the earlier
+splits of the same file is its line number. The per-split counts are a small
+table (one row per split), so no file is ever gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cinelake.sinks.files import qualify
 
 
-def landed_lines(
+def landed_text(
     spark: SparkSession,
     folder: str,
     relative_to: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming ``file_name, file_modified, line_no, line`` of files landing in ``folder``.
+    """Streaming ``file_name, file_modified, block_start, line`` of files landing in ``folder``.
 
     ``file_name`` is the file's path relative to ``relative_to`` when it lies
-    below it, else the full path. Files are taken oldest first; a final
-    newline does not start a line.
+    below it, else the full path. Only ``\\n`` ends a line, so a trailing
+    ``\\r`` stays in the text. Files are taken oldest first.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.split("value", "\n", -1).alias("pieces"),
-    )
-    name = F.col("path")
+    path = F.col("_metadata.file_path")
+    name = path
     if relative_to:
         prefix = qualify(spark, relative_to) + "/"
-        name = F.when(name.startswith(prefix), F.expr(f"substr(path, {len(prefix) + 1})")).otherwise(name)
-    lines = F.filter("pieces", lambda x, i: (i < F.size("pieces") - 1) | (x != ""))
-    return files.select(
-        name.alias("file_name"), "file_modified", F.posexplode(lines).alias("pos", "line")
-    ).select("file_name", "file_modified", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    return reader.load(folder).select(
+        name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based within each file) to one micro-batch of :func:`landed_text`."""
+    tagged = batch.withColumn("_row", F.monotonically_increasing_id())
+    split_key = ["file_name", "block_start"]
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    splits = (
+        tagged.groupBy(*split_key)
+        .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .select(*split_key, "_first", "_before")
+    )
+    return tagged.join(splits, split_key).select(
+        "file_name",
+        "file_modified",
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
+    )

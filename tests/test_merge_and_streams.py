@@ -68,7 +68,7 @@ def test_ingest_survives_restarts(spark, scratch_dir):
             spark, watched, table, checkpoint, relative_to=scratch_dir, available_now=True
         ).awaitTermination()
     streams.start_rating_ingest(spark, watched, table, checkpoint, relative_to=scratch_dir, available_now=True).awaitTermination()
-    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    rows = sorted(tuple(r) for r in streams.read_ingested(spark, table).collect())
     assert rows == [
         ("lake/ratings/r-000.csv", 2, 1, 1, 4, 900000001),
         ("lake/ratings/r-000.csv", 3, 2, 1, 3, 900000002),
@@ -112,3 +112,29 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     assert [tuple(r) for r in streams.read_current_report(spark, report).collect()] == [("Orbit ", "1999", 3.0)]
     second = [p for p in os.listdir(report) if p.startswith("batch-000000001")]
     assert spark.read.parquet(os.path.join(report, second[0])).first()["rated"] == 4
+
+
+def test_line_numbers_across_many_splits(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from cinelake.streaming.files import number_lines
+
+    lines = [f"{i},line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    write_file(os.path.join(scratch_dir, "big", "a.csv"), "\n".join(lines) + "\n")
+    write_file(os.path.join(scratch_dir, "big", "b.csv"), "\n".join(lines[:5]))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        text = spark.read.option("lineSep", "\n").text(os.path.join(scratch_dir, "big")).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("file_modified"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line"),
+        )
+        assert text.rdd.getNumPartitions() > 10
+        got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in number_lines(text).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = sorted([("a.csv", i, line) for i, line in enumerate(lines, 1)]
+                      + [("b.csv", i, line) for i, line in enumerate(lines[:5], 1)])
+    assert got == expected
