@@ -41,44 +41,71 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     ).select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"), "rated_at")
 
 
+def pair_sums(train: DataFrame) -> DataFrame:
+    """``user_id, movie_id, stars, n``: training stars summed per (user, film) pair.
+
+    Repeated lines and re-ratings collapse here (combined on the map side), so
+    the fitting rounds join one row per pair, however many copies a line has.
+    """
+    return train.groupBy("user_id", "movie_id").agg(
+        F.sum("rating").alias("stars"), F.count(F.lit(1)).alias("n")
+    )
+
+
 def fit_biases(train: DataFrame, rounds: int = ROUNDS) -> tuple[float, DataFrame, DataFrame]:
-    """Return ``(mean, film_bias, user_bias)``: the mean stars and two one-row-per-key frames."""
+    """Return ``(mean, film_bias, user_bias)``: the mean stars and two one-row-per-key frames.
+
+    Each round fits film offsets to the residuals left by the user offsets and
+    then user offsets to the residuals left by the film offsets (alternating
+    least squares with shrinkage). Offsets of one round are written to the
+    checkpoint folder when one is set, so later rounds do not recompute them.
+    """
     spark = train.sparkSession
-    mean = train.agg(F.avg("rating")).first()[0] or 0.0
-    residual = F.col("rating") - F.lit(mean)
+    pairs = maybe_materialize(spark, pair_sums(train), "pairs")
+    totals = pairs.agg(F.sum("stars").alias("s"), F.sum("n").alias("n")).first()
+    mean = (totals["s"] / totals["n"]) if totals["n"] else 0.0
+
+    def residual(offset):
+        # Sum over a pair's rows of (stars - mean - offset) = stars - n * (mean + offset).
+        return F.col("stars") - F.col("n") * (F.lit(mean) + F.coalesce(offset, F.lit(0.0)))
+
     users = None
     films = None
     for _ in range(rounds):
-        with_users = train if users is None else train.join(users, "user_id", "left")
-        user_part = F.coalesce(F.col("b_user"), F.lit(0.0)) if users is not None else F.lit(0.0)
+        with_users = pairs if users is None else pairs.join(users, "user_id", "left")
+        user_part = F.col("b_user") if users is not None else F.lit(0.0)
         films = maybe_materialize(
             spark,
             with_users.groupBy("movie_id").agg(
-                (F.sum(residual - user_part) / (F.count(F.lit(1)) + FILM_SHRINK)).alias("b_film")
+                (F.sum(residual(user_part)) / (F.sum("n") + FILM_SHRINK)).alias("b_film")
             ),
+            "film-bias",
         )
         users = maybe_materialize(
             spark,
-            train.join(films, "movie_id", "left")
+            pairs.join(films, "movie_id", "left")
             .groupBy("user_id")
-            .agg(
-                (
-                    F.sum(residual - F.coalesce(F.col("b_film"), F.lit(0.0)))
-                    / (F.count(F.lit(1)) + USER_SHRINK)
-                ).alias("b_user")
-            ),
+            .agg((F.sum(residual(F.col("b_film"))) / (F.sum("n") + USER_SHRINK)).alias("b_user")),
+            "user-bias",
         )
     return mean, films, users
 
 
 def test_pairs(rows: DataFrame) -> DataFrame:
-    """Distinct (user, film) pairs rated at or after the cut-off with their target stars."""
-    later = rows.where(F.col("rated_at") >= CUTOFF)
-    latest = later.groupBy("user_id", "movie_id").agg(F.max("rated_at").alias("rated_at"))
-    return (
-        later.join(latest, ["user_id", "movie_id", "rated_at"])
-        .groupBy("user_id", "movie_id")
-        .agg(F.avg("rating").alias("target"))
+    """Distinct (user, film) pairs rated at or after the cut-off with their target stars.
+
+    The target is the mean stars of the pair's latest rating time. Two
+    aggregations, no join: rows are first summed per (user, film, time), then
+    the latest time of each pair is picked with ``max_by``.
+    """
+    per_time = (
+        rows.where(F.col("rated_at") >= CUTOFF)
+        .groupBy("user_id", "movie_id", "rated_at")
+        .agg(F.sum("rating").alias("stars"), F.count(F.lit(1)).alias("n"))
+    )
+    latest = F.max_by(F.struct("stars", "n"), "rated_at")
+    return per_time.groupBy("user_id", "movie_id").agg(latest.alias("l")).select(
+        "user_id", "movie_id", (F.col("l.stars") / F.col("l.n")).alias("target")
     )
 
 
