@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinelake.functions.text import HIVE, ident, literal
 from cinelake.sources.layouts import Layout
-from cinelake.sources.parse import FIELDS, fields_sql, typed_columns_sql
+from cinelake.sources.parse import FIELDS, fields_sql, typed_values_sql
 from cinelake.sources.text_files import TEXT_OPTIONS, WHOLE_LINE_OPTIONS
 
 # Names a database or table may have: ASCII letters, digits and underscores,
@@ -76,10 +76,14 @@ def register_text_table(
         created = True
     if not table_exists(spark, database, name):
         cut = fields_sql(layout, dialect, line="value" if not skip_header else "line")
-        columns = ", ".join(typed_columns_sql(layout, dialect, varchar))
+        values = ", ".join(
+            f"{literal(column)}, {expr}" for column, expr in typed_values_sql(layout, dialect, varchar)
+        )
+        # The typed values come out of a one-row generator, as in the DataFrame
+        # readers, so filters on them never repeat the split of the line.
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} AS "
-            f"SELECT {columns}, source_file FROM "
+            f"SELECT inline(array(named_struct({values}))), source_file FROM "
             f"(SELECT {cut} AS {FIELDS}, _metadata.file_path AS source_file "
             f"FROM {qualified(database, raw)})"
         )
