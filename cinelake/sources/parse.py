@@ -1,9 +1,9 @@
 """Type raw text lines by a :class:`Layout` in either dialect.
 
-Parsing is two projections: the first cuts the line into fields once, the
-second types each field. Both are plain Spark SQL expressions, so the whole
-parse stays inside one whole-stage-codegen span next to the scan, needs no
-shuffle and scales with the number of lines.
+Parsing is a projection that cuts the line into fields once, then a one-row
+generator that types each field. Both are plain Spark SQL expressions, so the
+whole parse stays inside one whole-stage-codegen span next to the scan, needs
+no shuffle and scales with the number of lines.
 """
 
 from __future__ import annotations
@@ -47,15 +47,6 @@ def typed_values_sql(
     return out
 
 
-def typed_columns_sql(
-    layout: Layout,
-    dialect: str = T.HIVE,
-    varchar: Mapping[str, int] | None = None,
-) -> list[str]:
-    """``SQL AS name`` for each typed column, reading from the ``_fields`` column."""
-    return [f"{expr} AS {T.ident(name)}" for name, expr in typed_values_sql(layout, dialect, varchar)]
-
-
 def parse_lines(
     lines: DataFrame,
     layout: Layout,
