@@ -53,6 +53,31 @@ def film_keys(films: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def film_copies(films: DataFrame, *by: str) -> DataFrame:
+    """``movie_id``, title key, ``by`` columns and ``copies``: repeated film rows counted once.
+
+    A line delivered again and again repeats its pairs; counting copies on the
+    map side keeps a much-repeated line from crowding one task of the join.
+    """
+    return film_keys(films, *by).groupBy("movie_id", KEY, *by).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def weighted_pairs(films: DataFrame, totals: DataFrame, *by: str, how: str = "inner") -> DataFrame:
+    """Film keys joined to per-film totals, the totals multiplied by the film row's copies."""
+    return (
+        film_copies(films, *by)
+        .join(totals, "movie_id", how)
+        .select(
+            "movie_id",
+            KEY,
+            *by,
+            (F.col("stars") * F.col("copies")).alias("stars"),
+            (F.col("rated") * F.col("copies")).alias("rated"),
+            (F.col("pairs") * F.col("copies")).alias("pairs"),
+        )
+    )
+
+
 def average_by_title(
     films: DataFrame,
     totals: DataFrame,
@@ -64,8 +89,7 @@ def average_by_title(
     One row per distinct key (and ``by`` value) among films with at least one
     rating row. ``keep_year`` keeps the whole key as the title.
     """
-    pairs = film_keys(films, *by).join(totals, "movie_id")
-    grouped = pairs.groupBy(*by, KEY).agg(mean_stars().alias("avrating"))
+    grouped = weighted_pairs(films, totals, *by).groupBy(*by, KEY).agg(mean_stars().alias("avrating"))
     title = F.col(KEY) if keep_year else short_title(KEY)
     return grouped.select(
         *by, title.alias("title"), title_year(KEY).alias("year"), "avrating"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cinelake.functions.text import WHITESPACE
-from cinelake.operators.genre import average_by_title, mean_stars
+from cinelake.operators.genre import average_by_title, mean_stars, weighted_pairs
 
 # Genre list entry that means the film has no genre.
 NO_GENRES = "(no genres listed)"
@@ -33,9 +33,7 @@ def all_genre_reports(films: DataFrame, totals: DataFrame) -> DataFrame:
 def genre_rating_summary(films: DataFrame, totals: DataFrame) -> DataFrame:
     """Per genre: distinct films, rating pairs and mean stars (NULL without stars)."""
     per_film = (
-        film_genres(films)
-        .select("genre", "movie_id")
-        .join(totals, "movie_id", "left")
+        weighted_pairs(film_genres(films.where(F.col("movie_id").isNotNull())), totals, "genre", how="left")
         .groupBy("genre", "movie_id")
         .agg(
             F.sum(F.coalesce("pairs", F.lit(0))).alias("pairs"),
@@ -43,9 +41,15 @@ def genre_rating_summary(films: DataFrame, totals: DataFrame) -> DataFrame:
             F.sum(F.coalesce("rated", F.lit(0))).alias("rated"),
         )
     )
-    return per_film.groupBy("genre").agg(
+    with_null_ids = film_genres(films.where(F.col("movie_id").isNull())).select(
+        "genre",
+        F.lit(None).cast("int").alias("movie_id"),
+        F.lit(0).cast("bigint").alias("pairs"),
+        F.lit(None).cast("bigint").alias("stars"),
+        F.lit(0).cast("bigint").alias("rated"),
+    )
+    return per_film.unionByName(with_null_ids).groupBy("genre").agg(
         F.count("movie_id").alias("films"),
         F.sum("pairs").cast("bigint").alias("ratings"),
         mean_stars().alias("avrating"),
     )
-

@@ -100,7 +100,7 @@ def test_report_stream_tracks_landed_files(spark, scratch_dir):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
-    kept = spark.createDataFrame([(1, "Orbit (1999)")], "movie_id INT, title_key STRING")
+    kept = spark.createDataFrame([(1, "Orbit (1999)", 2)], "movie_id INT, title_key STRING, copies BIGINT")
     batch = spark.createDataFrame(
         [(1, 1, 4, 1), (2, 1, 2, 2), (3, 1, None, 3)], "user_id INT, movie_id INT, rating INT, rated_at BIGINT"
     )
@@ -111,7 +111,7 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     streams.add_batch_to_report(batch, 1, kept, report)
     assert [tuple(r) for r in streams.read_current_report(spark, report).collect()] == [("Orbit ", "1999", 3.0)]
     second = [p for p in os.listdir(report) if p.startswith("batch-000000001")]
-    assert spark.read.parquet(os.path.join(report, second[0])).first()["rated"] == 4
+    assert spark.read.parquet(os.path.join(report, second[0])).first()["rated"] == 8
 
 
 def test_line_numbers_across_many_splits(spark, scratch_dir):
