@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cinelake.functions.text import HIVE, RFC4180
 from cinelake.functions.titles import clean_title, short_title, title_year
 from cinelake.operators.genre import films_matching
-from cinelake.operators.quality import rejected_lines
+from cinelake.operators.quality import rejected_lines, with_reason
 from cinelake.operators.requests import latest_valid_per_target, request_log, validate_requests
 from cinelake.sources import landing as LD
 from cinelake.sources import layouts as L
@@ -125,3 +125,33 @@ def request_outcomes(spark: SparkSession, log_dir: str) -> DataFrame:
     return request_log(checked, latest_valid_per_target(checked)).select(
         "request_id", "genre", "database_name", "table_name", "outcome", "reason"
     )
+
+
+def rating_file_summary(spark: SparkSession, log_dir: str) -> DataFrame:
+    """An audit row per delivered rating file, for checking deliveries before reports run.
+
+    ``lines`` (header excluded, blank lines included), ``accepted`` and
+    ``rejected`` rows (see :func:`rating_lines_rejected`), distinct ``users``
+    and ``films`` among accepted rows, their first and last ``rated_at`` as
+    written, ``landed_at`` and ``landing_delay_s``: seconds from the last
+    rating time to the landing time, NULL when the file has no accepted row.
+    The delay uses only times written in epoch seconds (below 10^10).
+    """
+    lines = LD.data_lines(LD.landing_table(spark, log_dir, LD.RATING_LINES))
+    typed = with_reason(parse_lines(lines, L.RATINGS, HIVE, keep=("file_name", "line_no", "file_modified")))
+    ok = F.col("reason").isNull()
+    seconds = F.when(ok & (F.col("rated_at") < 10**10), F.col("rated_at"))
+    summary = typed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_distinct(F.when(ok, F.col("user_id"))).alias("users"),
+        F.count_distinct(F.when(ok, F.col("movie_id"))).alias("films"),
+        F.min(F.when(ok, F.col("rated_at"))).alias("first_rated_at"),
+        F.max(F.when(ok, F.col("rated_at"))).alias("last_rated_at"),
+        F.max(seconds).alias("_last_seconds"),
+        F.max("file_modified").alias("landed_at"),
+    )
+    return summary.withColumn(
+        "landing_delay_s", F.unix_timestamp("landed_at") - F.col("_last_seconds")
+    ).drop("_last_seconds")

@@ -147,3 +147,17 @@ MERGE_RATING_DELIVERIES_SQL = (
     "WHERE r.user_id IS NOT NULL AND r.movie_id IS NOT NULL AND r.rated_at IS NOT NULL) "
     "GROUP BY user_id, movie_id"
 )
+
+RATING_FILE_SUMMARY_SQL = (
+    "SELECT r.file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted, "
+    "count(*) FILTER (WHERE NOT ok) AS rejected, "
+    "count(DISTINCT user_id) FILTER (WHERE ok) AS users, "
+    "count(DISTINCT movie_id) FILTER (WHERE ok) AS films, "
+    "min(rated_at) FILTER (WHERE ok) AS first_rated_at, max(rated_at) FILTER (WHERE ok) AS last_rated_at, "
+    "max(l.file_modified) AS landed_at, "
+    "CAST(epoch(max(l.file_modified)) AS BIGINT) "
+    "- max(rated_at) FILTER (WHERE ok AND rated_at < 10000000000) AS landing_delay_s "
+    "FROM (SELECT *, user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL "
+    f"AND rated_at IS NOT NULL AS ok FROM ({_ratings()})) r "
+    "JOIN rating_lines l ON r.file_name = l.file_name AND r.line_no = l.line_no GROUP BY r.file_name"
+)

@@ -19,6 +19,7 @@ CASES = [
     (C.films_in_genre, S.FILMS_IN_GENRE_SQL),
     (C.rows_per_source_file, S.ROWS_PER_SOURCE_FILE_SQL),
     (C.rating_lines_rejected, S.RATING_LINES_REJECTED_SQL),
+    (C.rating_file_summary, S.RATING_FILE_SUMMARY_SQL),
     (R.genre_report, S.GENRE_REPORT_SQL),
     (R.genre_report_keep_year, S.GENRE_REPORT_KEEP_YEAR_SQL),
     (R.genre_report_alt, S.GENRE_REPORT_ALT_SQL),
