@@ -116,9 +116,16 @@ def truncate_chars(text: str, length: int) -> str:
 
 
 def csv_record(text: str, width: int, sep: str = ",") -> str:
-    """Struct ``_c0 .. _c{width-1}`` of string fields parsed as standard quoted CSV."""
+    """Struct ``_c0 .. _c{width-1}`` of string fields parsed as standard quoted CSV.
+
+    An empty unquoted field and a missing field are NULL; a quoted empty field
+    (``""``) is the empty string. (The NULL marker is set to a NUL character,
+    which text never holds, so only truly empty fields read as NULL.)
+    """
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    options = f"map('sep', {literal(sep)}, 'quote', '\"', 'escape', '\"')"
+    options = (
+        f"map('sep', {literal(sep)}, 'quote', '\"', 'escape', '\"', 'nullValue', {literal(chr(0))})"
+    )
     return f"from_csv({text}, {literal(schema)}, {options})"
 
 

@@ -1,22 +1,19 @@
-"""The quoted-CSV dialect against Python's csv module over whole landing logs."""
+"""The quoted-CSV dialect against a plain reading of each line, over whole landing logs."""
 
 from __future__ import annotations
 
-import csv
-
 import pyarrow.parquet as pq
 import pytest
 
 from cinelake.plans import catalogue
+from tests.csv_reference import split_quoted_csv
 
 
 def _fields(line: str, width: int):
     text = line[:-1] if line.endswith("\r") else line
     if text == "":
         return None
-    fields = next(csv.reader([text]))
-    fields = (fields + [None] * width)[:width]
-    return [None if f == "" else f for f in fields]
+    return (split_quoted_csv(text) + [None] * width)[:width]
 
 
 def _int(text, bits=32):
@@ -41,7 +38,7 @@ def _log(data_root, name):
 
 
 @pytest.mark.parametrize("kind", ["movies", "ratings"])
-def test_quoted_csv_matches_python_csv(spark, data_root, kind):
+def test_quoted_csv_matches_plain_reading(spark, data_root, kind):
     if kind == "movies":
         expected = []
         for row in _log(data_root, "movie_lines"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime
 
 import pytest
@@ -10,6 +9,7 @@ import pytest
 from cinelake.functions.text import HIVE, RFC4180
 from cinelake.sources import layouts as L
 from cinelake.sources.parse import parse_lines
+from tests.csv_reference import split_quoted_csv
 from tests.lines import lines_frame
 
 INT_CASES = [
@@ -76,19 +76,19 @@ CSV_LINES = [
     ' 12,lead,trail ',
     '10,a"b"c,d',
     '\\N,\\N,x',
+    '11,"",""',
+    '12,"",',
 ]
 
 
 def _expected_csv(line):
-    fields = next(csv.reader([line]))
-    fields = (fields + [None] * 3)[:3]
-    fields = [None if f == "" else f for f in fields]
+    fields = (split_quoted_csv(line) + [None] * 3)[:3]
     mid = fields[0]
     movie_id = int(mid) if mid is not None and mid.lstrip("+-").isdigit() else None
     return (movie_id, fields[1], fields[2])
 
 
-def test_rfc4180_matches_python_csv(spark):
+def test_rfc4180_matches_plain_reading(spark):
     df = parse_lines(lines_frame(spark, {"f.csv": "\n".join(CSV_LINES)}), L.MOVIES, RFC4180)
     actual = [tuple(r)[2:] for r in df.orderBy("line_no").collect()]
     assert actual == [_expected_csv(line) for line in CSV_LINES]
