@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder holding the landing logs
 (``movie_lines``, ``rating_lines``, ``rating_alt_lines``, ``genre_requests``)
-and returns a lazy DataFrame. None of them shuffles except the per-file count.
+and returns a lazy DataFrame. The typed views are narrow (scan and parse
+only); the per-file counts and audits aggregate per file, combined on the map
+side before their one shuffle.
 """
 
 from __future__ import annotations
