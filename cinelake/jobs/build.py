@@ -9,8 +9,6 @@ new rating files have landed since.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.functions.text import HIVE
@@ -56,7 +54,5 @@ def build_genre_table(
         films = catalog.read_table(spark, database, "movies")
         ratings = catalog.read_table(spark, database, "ratings")
         report = average_by_title(films_matching(films, genre), rating_totals(ratings))
-        location = lake.folder(lake.warehouse(lake_root, database), table, f"run-{uuid.uuid4().hex}")
-        report.write.mode("errorifexists").parquet(location)
-        catalog.create_table_at(spark, database, table, location)
+        catalog.store_once(spark, report, database, table, lake.folder(lake.warehouse(lake_root, database), table))
     return catalog.read_table(spark, database, table)

@@ -10,6 +10,7 @@ use. Any SQL user of the catalog then reads exactly what the jobs read.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -112,6 +113,20 @@ def create_table_at(spark: SparkSession, database: str, table: str, location: st
         raise
 
 
+def store_once(spark: SparkSession, df: DataFrame, database: str, table: str, folder: str) -> bool:
+    """Store ``df`` as ``database.table`` unless the table exists; True when this call stored it.
+
+    The rows go to a folder of this run under ``folder``; the table appears in
+    the catalog only after every file is written, so a stopped run leaves no
+    table, only an unreferenced folder, and the next run stores it in full.
+    """
+    if table_exists(spark, database, table):
+        return False
+    location = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    return create_table_at(spark, database, table, location)
+
+
 def switch_location(spark: SparkSession, database: str, table: str, location: str) -> None:
     """Point ``table`` at a newly written folder; readers move over in one catalog update."""
     spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION {literal(location)}")
