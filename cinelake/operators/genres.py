@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cinelake.functions.text import WHITESPACE
-from cinelake.operators.genre import average_by_title, mean_stars, weighted_pairs
+from cinelake.operators.genre import average_by_title, mean_stars
 
 # Genre list entry that means the film has no genre.
 NO_GENRES = "(no genres listed)"
@@ -31,24 +31,21 @@ def all_genre_reports(films: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def genre_rating_summary(films: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per genre: distinct films, rating pairs and mean stars (NULL without stars)."""
-    per_film = (
-        weighted_pairs(film_genres(films.where(F.col("movie_id").isNotNull())), totals, "genre", how="left")
-        .groupBy("genre", "movie_id")
-        .agg(
-            F.sum(F.coalesce("pairs", F.lit(0))).alias("pairs"),
-            F.sum("stars").alias("stars"),
-            F.sum(F.coalesce("rated", F.lit(0))).alias("rated"),
-        )
-    )
-    with_null_ids = film_genres(films.where(F.col("movie_id").isNull())).select(
+    """Per genre: distinct films, rating pairs and mean stars (NULL without stars).
+
+    Film rows are first counted per (genre, film), combined on the map side,
+    so repeated lines cost one row each; film rows without an id keep their
+    genre with no film and no pairs.
+    """
+    copies = film_genres(films).groupBy("genre", "movie_id").agg(F.count(F.lit(1)).alias("copies"))
+    per_film = copies.join(totals, "movie_id", "left").select(
         "genre",
-        F.lit(None).cast("int").alias("movie_id"),
-        F.lit(0).cast("bigint").alias("pairs"),
-        F.lit(None).cast("bigint").alias("stars"),
-        F.lit(0).cast("bigint").alias("rated"),
+        "movie_id",
+        (F.coalesce("pairs", F.lit(0)) * F.col("copies")).alias("pairs"),
+        (F.col("stars") * F.col("copies")).alias("stars"),
+        (F.coalesce("rated", F.lit(0)) * F.col("copies")).alias("rated"),
     )
-    return per_film.unionByName(with_null_ids).groupBy("genre").agg(
+    return per_film.groupBy("genre").agg(
         F.count("movie_id").alias("films"),
         F.sum("pairs").cast("bigint").alias("ratings"),
         mean_stars().alias("avrating"),
