@@ -5,9 +5,10 @@ groups the pairs by the quote-free title and averages the stars. Pairing rows
 one by one would send every rating of a popular film to one task, so ratings
 are first reduced to one row per film (``rating_totals``): the aggregation is
 partial on the map side, so even a film holding a third of all ratings costs
-one small row per task before the shuffle. Films then join one-to-one with
-those totals, and sums and counts add up exactly to what pairing the raw rows
-would give, because repeated film rows still repeat their film's totals.
+one small row per task before the shuffle. Film rows are likewise counted per
+(film, title key), so a line delivered many times is one row with a copy count.
+The two then join one-to-one, and the totals weighted by the copy count add up
+exactly to what pairing the raw rows would give.
 """
 
 from __future__ import annotations
