@@ -98,3 +98,16 @@ def test_genre_summary_counts_pairs_and_films(spark):
     assert summary["Action"] == (1, 2, 3.5)
     # The comma title spills into the genres field when quotes are ordinary characters.
     assert set(summary) == {"Action", "Sci-Fi", "Comedy", "sci-fi", 'The (2001)"'}
+
+
+def test_rating_file_summary_by_hand(spark, tmp_path):
+    from cinelake.plans import catalogue
+
+    # Made-up delivery: a header, a millisecond time, a bad star and a blank line.
+    text = "userId,movieId,rating,timestamp\n1,5,4.0,100\n2,5,3.5,1000000000000\n3,6,abc,50\n\n1,6,2.0,200"
+    lines_frame(spark, {"lake/ratings/r.csv": text}).write.parquet(str(tmp_path / "rating_lines.parquet"))
+    row = catalogue.rating_file_summary(spark, str(tmp_path)).first()
+    landed = int(row.landed_at.timestamp())
+    assert (row.lines, row.accepted, row.rejected, row.users, row.films) == (5, 3, 2, 2, 2)
+    assert (row.first_rated_at, row.last_rated_at) == (100, 1000000000000)
+    assert row.landing_delay_s == landed - 200
