@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinelake.functions.text import RFC4180
-from cinelake.session import maybe_materialize
+from cinelake.session import materialize
 from cinelake.sources.landing import rating_rows
 
 # Ratings before this instant (2020-01-01 00:00 UTC, epoch seconds) train the model.
@@ -61,7 +61,7 @@ def fit_biases(train: DataFrame, rounds: int = ROUNDS) -> tuple[float, DataFrame
     checkpoint folder when one is set, so later rounds do not recompute them.
     """
     spark = train.sparkSession
-    pairs = maybe_materialize(spark, pair_sums(train), "pairs")
+    pairs = materialize(spark, pair_sums(train), "pairs")
     totals = pairs.agg(F.sum("stars").alias("s"), F.sum("n").alias("n")).first()
     mean = (totals["s"] / totals["n"]) if totals["n"] else 0.0
 
@@ -74,14 +74,14 @@ def fit_biases(train: DataFrame, rounds: int = ROUNDS) -> tuple[float, DataFrame
     for _ in range(rounds):
         with_users = pairs if users is None else pairs.join(users, "user_id", "left")
         user_part = F.col("b_user") if users is not None else F.lit(0.0)
-        films = maybe_materialize(
+        films = materialize(
             spark,
             with_users.groupBy("movie_id").agg(
                 (F.sum(residual(user_part)) / (F.sum("n") + FILM_SHRINK)).alias("b_film")
             ),
             "film-bias",
         )
-        users = maybe_materialize(
+        users = materialize(
             spark,
             pairs.join(films, "movie_id", "left")
             .groupBy("user_id")
@@ -130,7 +130,7 @@ def rating_predictor(spark: SparkSession, log_dir: str) -> DataFrame:
     """Predicted stars for every (user, film) pair rated after the cut-off."""
     # Training and test pairs both come from the typed rows, and every fitting
     # round rereads the training rows: keep them parsed, not as text.
-    rows = maybe_materialize(spark, usable_ratings(rating_rows(spark, log_dir, dialect=RFC4180)), "ratings")
+    rows = materialize(spark, usable_ratings(rating_rows(spark, log_dir, dialect=RFC4180)), "ratings")
     train = rows.where(F.col("rated_at") < CUTOFF)
     mean, films, users = fit_biases(train)
     return predict(mean, films, users, test_pairs(rows))

@@ -35,16 +35,13 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """A folder that every executor can reach: ``spark.checkpoint.dir``, else one in the warehouse.
+
+    The session's own checkpoint setting is read, never changed.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    return configured or sc.getCheckpointDir() or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
@@ -59,12 +56,3 @@ def materialize(spark: SparkSession, df: DataFrame, name: str = "table") -> Data
     folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
-
-
-def maybe_materialize(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
-    """:func:`materialize` when a checkpoint folder is configured, else ``df`` itself."""
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        return df
-    return materialize(spark, df, name)
