@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 SLICE = 1 << 14
 
@@ -37,6 +37,28 @@ def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def deal(rows: DataFrame, id: str) -> DataFrame:
+    """Deal each group into as many parts as its column ``chunks`` says, and let every two parts meet.
+
+    Adds ``chunk, low`` and ``high``: rows with equal ``low`` and ``high`` in a group belong to one
+    task. A row of a group in one part stays single.
+    """
+    others = F.expr("if(chunks = 1, array(0L), filter(sequence(0L, chunks - 1), c -> c != chunk))")
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(id), "chunks")).withColumn("other", F.explode(others))
+    return rows.withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other")).drop("other")
+
+
+def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the lowest row that the links between rows ``a`` and ``b`` reach."""
+    group = np.arange(count)
+    while True:
+        before = group.copy()
+        np.minimum.at(group, a, group[b])
+        np.minimum.at(group, b, group[a])
+        if (group == before).all():
+            return group
+
+
 def counter_rows(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's counters as rows ``part int, counts binary``, for :func:`sum_counters`.
 

@@ -6,9 +6,10 @@ threshold. The join treats sets by size:
 * Small sets list every subset that a similar set could share whole. Two small
   sets with a common subset that is large enough are linked without a check.
 * Large sets go into inverted lists under their rarest shingles, one more than a
-  similar set may lack, so similar sets meet in a list. Sets that meet are
-  gathered, and each one's lists within the gathering are scanned to count what
-  it shares with every other.
+  similar set may lack, so similar sets meet in a list. Each list is scanned, and
+  small bit sketches rule out most sets that only share a passage. The others are
+  gathered, and the lists within a gathering are scanned to count what every two
+  sets have in common.
 
 The size that divides them is the one with the least estimated work for the
 sizes at hand. Passages that many texts share cause no work: their shingles are
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.grouped import counter_rows, runs, sum_counters
+from cinelake.llm.grouped import counter_rows, deal, lowest_linked, runs, sum_counters
 from cinelake.llm.words import find_shingles, find_words, mix, pieces
 from cinelake.session import materialize
 
@@ -34,6 +35,8 @@ from cinelake.session import materialize
 MOST_SMALL = 24
 # Work of checking one set of a large pair, in rows of a subset or list.
 CHECK = 12
+# Sets of one list that one task compares at once.
+TASK_SETS = 4000
 # Shingles that one task compares at once (8 bytes each).
 TASK_SHINGLES = 2_000_000
 
@@ -97,6 +100,37 @@ def small_limit(sizes: dict[int, int], share: tuple[int, int]) -> int:
     return min(range(MOST_SMALL + 1), key=cost)
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """Parity bits: each member flips one bit, of about half as many as there are members.
+
+    Two sets differ in at least as many members as their sketches differ in bits.
+    A sketch folded in half, one half flipping the other, is the next smaller one.
+    """
+    size = 1 << max(8, (len(members) - 1).bit_length() - 1)
+    return np.packbits(np.bincount((mix(members) % np.uint64(size)).astype(np.int64), minlength=size) % 2 == 1).tobytes()
+
+
+def plausible(sizes: np.ndarray, sketches: list[bytes], share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that may be similar by size and sketch; no similar pair is missing."""
+    width = np.array([len(s) for s in sketches])
+    found = [np.zeros((2, 0), np.int64)]
+    for bits in np.unique(width):
+        own, next_up = np.flatnonzero(width == bits), np.flatnonzero(width == 2 * bits)
+        rows = np.concatenate([own, next_up])
+        parity = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(len(own), -1)
+        if len(next_up):
+            wide = np.frombuffer(b"".join(sketches[i] for i in next_up), np.uint64).reshape(len(next_up), 2, -1)
+            parity = np.concatenate([parity, wide[:, 0] ^ wide[:, 1]])
+        for at, i in enumerate(own):
+            differ = np.bitwise_count(parity[at + 1 :] ^ parity[at]).sum(axis=1, dtype=np.int64)
+            other = sizes[rows[at + 1 :]]
+            # Similar sets differ in (share[1] - share[0]) of every (share[1] + share[0]) members at most.
+            near = differ * (share[0] + share[1]) <= (share[1] - share[0]) * (sizes[i] + other)
+            near &= np.minimum(other, sizes[i]) * share[1] >= np.maximum(other, sizes[i]) * share[0]
+            found.append(np.stack([np.full(near.sum(), i), rows[at + 1 :][near]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
@@ -116,6 +150,7 @@ def _describe(shingle: int, share: tuple[int, int], levels: np.ndarray):
                     "sum_a": pa.array(_signed(sums[:, 0])),
                     "sum_b": pa.array(_signed(sums[:, 1])),
                     "rare": pa.array(rare, pa.list_(pa.int64())),
+                    "sketch": pa.array([sketch(s) for s in sets], pa.binary()),
                     "small": pa.array(
                         [_signed(s) if len(s) <= MOST_SMALL else None for s in sets], pa.list_(pa.int64())
                     ),
@@ -158,6 +193,21 @@ def _small_links(sets: DataFrame, limit: int, share: tuple[int, int]) -> DataFra
     return pairs.where(alike).select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
 
+def _meet(share: tuple[int, int]):
+    """Ties the sets of each inverted list that may be similar."""
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "key", "low", "high"):
+            ids = rows.column("id").to_numpy()
+            a, b = plausible(rows.column("n").to_numpy(), rows.column("sketch").to_pylist(), share)
+            if len(a):
+                group = lowest_linked(len(ids), a, b)
+                tied = np.flatnonzero(group != np.arange(len(ids)))
+                yield pa.RecordBatch.from_pydict({"a": pa.array(ids[tied]), "b": pa.array(ids[group[tied]])})
+
+    return meet
+
+
 def _scan_lists(share: tuple[int, int]):
     """Links within each gathered block of sets, by scanning the block's inverted lists."""
 
@@ -201,32 +251,31 @@ def _large_links(texts: DataFrame, sets: DataFrame, limit: int, shingle: int, sh
     """Links with a set larger than ``limit``, by inverted lists."""
     spark = texts.sparkSession
     large = sets.where(F.col("n") >= least_part(limit + 1, share))
-    met = _hub_links(large.select(F.explode("rare").alias("key"), F.col("doc_id").alias("id"), "n"))
-    gathered = connected_components(met.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    listed = large.select(F.explode("rare").alias("key"), F.col("doc_id").alias("id"))
+    lengths = listed.groupBy("key").agg(F.ceil(F.count("*") / TASK_SETS).alias("chunks"), F.count("*").alias("held"))
+    listed = deal(listed.join(lengths.where("held > 1").drop("held"), "key"), "id")
+    listed = listed.join(large.select(F.col("doc_id").alias("id"), "n", "sketch"), "id")
+    keys = ["key", "low", "high"]
+    met = listed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_meet(share), "a long, b long")
+    gathered = connected_components(met)
     gathered = gathered.join(sets.select(F.col("doc_id").alias("id"), "n"), "id")
     # A gathering too large for one task is dealt into chunks, and every two chunks meet in a block.
     totals = gathered.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).alias("chunks"))
     gathered = gathered.join(totals, "component").select(
         F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "chunks",
-        F.pmod(F.xxhash64("id"), "chunks").alias("chunk"),
     )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             members = [_signed(s) for s in text_sets(piece, shingle, levels)]
-            columns = {k: piece.column(k) for k in ("doc_id", "cluster", "chunks", "chunk")}
+            columns = {k: piece.column(k) for k in ("doc_id", "cluster", "chunks")}
             yield pa.RecordBatch.from_pydict({**columns, "members": pa.array(members, pa.list_(pa.int64()))})
 
     full = texts.join(gathered, "doc_id").mapInArrow(
-        read, "doc_id long, cluster long, chunks long, chunk long, members array<long>"
-    )
-    others = F.expr("if(chunks = 1, array(0L), filter(sequence(0L, chunks - 1), c -> c != chunk))")
-    blocks = full.withColumn("other", F.explode(others)).select(
-        "cluster", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-        "doc_id", "members",
+        read, "doc_id long, cluster long, chunks long, members array<long>"
     )
     keys = ["cluster", "low", "high"]
-    found = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_scan_lists(share), "a long, b long")
+    found = deal(full, "doc_id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_scan_lists(share), "a long, b long")
     return materialize(spark, found, "links")
 
 
@@ -244,7 +293,7 @@ def similar_texts(docs: DataFrame, shingle: int = 5, share: tuple[int, int] = (4
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     levels = shingle_levels(texts, shingle, counters)
-    kinds = "doc_id long, n long, sum_a long, sum_b long, rare array<long>, small array<long>"
+    kinds = "doc_id long, n long, sum_a long, sum_b long, rare array<long>, sketch binary, small array<long>"
     every = materialize(spark, texts.mapInArrow(_describe(shingle, share, levels), kinds), "sets")
     # Texts with equal sets are one from here on; the smallest doc_id stands for them.
     same = every.where("n > 0").groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("first_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.grouped import runs
+from cinelake.llm.grouped import deal, lowest_linked, runs
 from cinelake.llm.words import mix
 from cinelake.session import materialize
 
@@ -97,7 +97,7 @@ def _compare(least: float, tables: int):
             copies, chunk = block.column("copies").to_numpy(), block.column("chunk").to_numpy()
             table, cell = block.column("place")[0].as_py(), block.column("cell")[0].as_py()
             low, high, chunks = (block.column(c)[0].as_py() for c in ("low", "high", "chunks"))
-            gained, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+            gained = np.zeros(len(ids), np.int64)
             home = np.flatnonzero(cells[:, table, 0] == cell)
             pairs = []
             for begin in range(0, len(home), 256):
@@ -121,12 +121,7 @@ def _compare(least: float, tables: int):
             first &= (chunk[a] != chunk[b]) | (chunks == 1) | ((own == low) & (np.minimum(own + 1, chunks - 1) == high))
             np.add.at(gained, a[first], copies[b[first]])
             np.add.at(gained, b[first], copies[a[first]])
-            while True:
-                before = group.copy()
-                np.minimum.at(group, a, group[b])
-                np.minimum.at(group, b, group[a])
-                if (group == before).all():
-                    break
+            group = lowest_linked(len(ids), a, b)
             useful = (gained > 0) | (group != np.arange(len(ids)))
             yield pa.RecordBatch.from_pydict(
                 {"id": pa.array(ids[useful]), "gained": pa.array(gained[useful]), "other": pa.array(ids[group][useful])}
@@ -164,11 +159,8 @@ def near_vectors(rows: DataFrame, least: float = 0.93, tables: int = 4, visits:
     where = ["label", "size", "place", "cell"]
     full = met.groupBy(where).agg(F.count("*").alias("held")).where("held > 1")
     met = met.join(full, where).withColumn("chunks", F.ceil(F.col("held") / CHUNK))
-    met = met.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
-    others = F.expr("if(chunks = 1, array(0L), filter(sequence(0L, chunks - 1), c -> c != chunk))")
-    met = met.withColumn("other", F.explode(others))
-    met = met.withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
-    blocks = met.drop("held", "other").join(one.select("id", "vector", "copies", "cells"), "id")
+    met = deal(met, "id")
+    blocks = met.drop("held").join(one.select("id", "vector", "copies", "cells"), "id")
     where = [*where, "low", "high"]
     links = blocks.repartition(*where).sortWithinPartitions(*where)
     links = materialize(spark, links.mapInArrow(_compare(least, tables), "id long, gained long, other long"), "links")

@@ -61,6 +61,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, size, share):
 
 def test_blocks_of_a_gathering_too_large_for_one_task(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TASK_SHINGLES", 2000)
+    monkeypatch.setattr(jaccard, "TASK_SETS", 7)
     pick = random.Random(1)
     base = pick.choices(["v%d" % i for i in range(300)], k=150)
     rows = []
@@ -94,3 +95,16 @@ def test_subsets_depend_on_members_alone():
     members = np.arange(12, dtype=np.uint64)
     keys = dict((k, n) for n, k in jaccard.subsets(members, 11))
     assert len(keys) == 13 and set(dict((k, n) for n, k in jaccard.subsets(members[1:], 11))) <= set(keys)
+
+
+def test_sketches_rule_out_no_similar_pair():
+    draw = np.random.default_rng(3)
+    sets = []
+    for size in (20, 250, 255, 258, 500, 520, 2000):
+        base = draw.integers(0, 1 << 60, size, dtype=np.uint64)
+        sets += [np.unique(np.concatenate([base[cut:], draw.integers(0, 1 << 60, cut, dtype=np.uint64)])) for cut in (0, 1, size // 30, size // 9)]
+    a, b = jaccard.plausible(np.array([len(s) for s in sets]), [jaccard.sketch(s) for s in sets], (9, 10))
+    found = {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())}
+    similar = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j])
+               if 10 * len(np.intersect1d(x, y)) >= 9 * len(np.union1d(x, y))}
+    assert similar <= found and len(found) < len(similar) + 8
