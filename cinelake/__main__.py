@@ -18,11 +18,11 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (build, export, refresh, serve):
         sub.add_argument("--lake", required=True, help="lake root holding movies/, ratings/, ratings-alt/")
     for sub in (build, export, refresh):
-        sub.add_argument("--database", default="films")
-        sub.add_argument("--table", default="scifi")
+        sub.add_argument("--database", required=True)
+        sub.add_argument("--table", required=True)
     for sub in (build, refresh):
         sub.add_argument("--genre", default="Sci-Fi", help="regular expression matched inside genres")
-    export.add_argument("--format", default="csv", choices=["csv", "json"])
+    export.add_argument("--format", default="csv", choices=["csv", "tsv", "json"])
     serve.add_argument("--requests", required=True, help="Parquet request log")
     serve.add_argument("--database-prefix", default="")
     parser.add_argument(

@@ -30,11 +30,15 @@ NULL_MARKER = "\\N"
 # Characters stripped as whitespace at both ends of a title before its year is taken.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# Names a database or table may have: ASCII letters, digits and underscores, not starting with a digit.
+IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
+
 # Regular expressions (Java syntax) for the accepted spellings of numbers and times.
-WHOLE_OR_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-SIGNED_DIGITS = "^[+-]?[0-9]+$"
-FLOATING = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-TEXT_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+# They end in \z: a $ would also match before a line terminator.
+WHOLE_OR_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+FLOATING = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
+TEXT_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\\z"
 
 SQL_TYPES = {
     "int": "INT",

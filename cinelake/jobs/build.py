@@ -22,8 +22,10 @@ def register_sources(spark: SparkSession, lake_root: str, database: str, dialect
     """Create ``database`` and the ``movies`` / ``ratings`` tables over their folders if missing."""
     movies_dir, ratings_dir = lake.folder(lake_root, lake.MOVIES), lake.folder(lake_root, lake.RATINGS)
     lake.require_folders(spark, movies_dir, ratings_dir)
-    catalog.ensure_database(spark, database, lake.warehouse(lake_root, database))
     ratings_layout = L.RATINGS if dialect == HIVE else L.RATINGS_DECIMAL
+    for name, folder, layout in (("movies", movies_dir, L.MOVIES), ("ratings", ratings_dir, ratings_layout)):
+        catalog.require_definition(spark, database, name, catalog.text_definition(folder, layout, True, dialect))
+    catalog.ensure_database(spark, database, lake.warehouse(lake_root, database))
     catalog.register_text_table(spark, database, "movies", movies_dir, L.MOVIES, True, dialect)
     catalog.register_text_table(spark, database, "ratings", ratings_dir, ratings_layout, True, dialect)
 
@@ -40,11 +42,14 @@ def build_genre_table(
 
     ``dialect`` is how the source tables read the text (see
     :mod:`cinelake.functions.text`); ``rfc4180`` keeps titles holding commas
-    and averages decimal stars. Invalid names, an invalid pattern or a missing
-    source folder fail the job before anything is written.
+    and averages decimal stars. Invalid names, an invalid pattern, a missing
+    source folder, or an existing table that holds something else fail the job
+    before anything is written.
     """
     database = catalog.require_identifier(database, "database")
-    table = catalog.require_identifier(table, "table")
+    table = catalog.require_report_name(table)
+    definition = f"{dialect} report of {genre}"
+    catalog.require_definition(spark, database, table, definition)
     lake.require_pattern(spark, genre)
     lake.require_folders(
         spark, lake.folder(lake_root, lake.MOVIES), lake.folder(lake_root, lake.RATINGS)
@@ -54,5 +59,6 @@ def build_genre_table(
         films = catalog.read_table(spark, database, "movies")
         ratings = catalog.read_table(spark, database, "ratings")
         report = average_by_title(films_matching(films, genre), rating_totals(ratings))
-        catalog.store_once(spark, report, database, table, lake.folder(lake.warehouse(lake_root, database), table))
+        folder = lake.folder(lake.warehouse(lake_root, database), table)
+        catalog.store_once(spark, report, database, table, folder, definition)
     return catalog.read_table(spark, database, table)

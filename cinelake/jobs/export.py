@@ -3,11 +3,13 @@
 Steps, each safe to repeat: drop the export table, rewrite the export folder
 (Spark's overwrite empties it first, so no stale file survives), register a
 table over the new files, then publish every row, in report order, as one
-gzip file with a fixed name that replaces the previous one.
+file with a fixed name that replaces the previous one.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from cinelake.functions.text import literal
@@ -16,7 +18,7 @@ from cinelake.operators.genre import report_order
 from cinelake.sinks import catalog, files
 from cinelake.sources import layouts as L
 
-FORMATS = {"csv": "csv.gz", "json": "json.gz"}
+FORMATS = {"csv": "movies.csv.gz", "tsv": "films.tsv", "json": "movies.json.gz"}
 REPORT_COLUMNS = ["title", "year", "avrating"]
 
 
@@ -25,7 +27,7 @@ def export_folder(lake_root: str, table: str) -> str:
 
 
 def published_file(lake_root: str, table: str, fmt: str = "csv") -> str:
-    return lake.folder(lake_root, table, f"{table}-movies.{FORMATS[fmt]}")
+    return lake.folder(lake_root, table, f"{table}-{FORMATS[fmt]}")
 
 
 def export_genre_table(
@@ -35,7 +37,7 @@ def export_genre_table(
     table: str = "scifi",
     fmt: str = "csv",
 ) -> str:
-    """Export ``database.table`` as gzip comma text (``csv``) or JSON lines; return the published path."""
+    """Export ``database.table`` as gzip comma text, plain tab-separated text or gzip JSON lines; return the published path."""
     database = catalog.require_identifier(database, "database")
     table = catalog.require_identifier(table, "table")
     if fmt not in FORMATS:
@@ -54,10 +56,13 @@ def export_genre_table(
     catalog.drop_table(spark, database, f"{export_table}_lines")
 
     report = catalog.read_table(spark, database, table).select(*REPORT_COLUMNS)
-    if fmt == "csv":
-        files.write_text(files.delimited_lines(report), out)
-        catalog.register_text_table(spark, database, export_table, out, L.REPORT_TEXT, skip_header=False)
-        ordered = files.delimited_lines(report_order(report))
+    compression = None if fmt == "tsv" else "gzip"
+    if fmt in ("csv", "tsv"):
+        style = {"sep": "\t", "null_text": ""} if fmt == "tsv" else {}
+        files.write_text(files.delimited_lines(report, **style), out, compression)
+        layout = replace(L.REPORT_TEXT, sep=style.get("sep", ","))
+        catalog.register_text_table(spark, database, export_table, out, layout, skip_header=False)
+        ordered = files.delimited_lines(report_order(report), **style)
         writer_format = "text"
     else:
         files.write_json_lines(report, out)
@@ -69,7 +74,7 @@ def export_genre_table(
         ordered = report_order(report)
         writer_format = "json"
     target = published_file(lake_root, table, fmt)
-    return files.publish_single_file(spark, ordered, target, lake.staging(lake_root), writer_format)
+    return files.publish_single_file(spark, ordered, target, lake.staging(lake_root), writer_format, compression)
 
 
 def _location(spark: SparkSession, database: str, table: str) -> str | None:

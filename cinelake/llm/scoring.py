@@ -29,7 +29,7 @@ STEPS = 129
 # Counters of each context; the tables have this size for any corpus.
 SLOTS = 1 << 20
 # Bytes of text worked on at once.
-PIECE = 1 << 18
+PIECE = 1 << 16
 # No UTF-8 text has this byte, so it can mark the end.
 END = 0xFF
 END_WORD = np.uint64(0x5EED)
@@ -96,16 +96,18 @@ def spell(texts: pa.Array, code: Spelling) -> Bits:
     contexts = [two, two | back[2] | back[3], sums[at] - sums[start[at - 1]]]
     symbols = line[at]
     lengths = code.length[symbols]
-    of = np.repeat(np.arange(len(at), dtype=np.int32), lengths)
+    of = np.repeat(np.arange(len(at)), lengths)
     ends = np.cumsum(lengths)
-    which = np.arange(len(of), dtype=np.int32) + (code.offset[symbols] - ends + lengths).astype(np.int32)[of]
-    nodes = code.nodes[which]
-    slots = [
-        ((mix(c + np.uint64(i << 56)).astype(np.uint32)[of] ^ nodes) * np.uint32(0x9E3779B1)) >> np.uint32(12)
-        for i, c in enumerate(contexts)
-    ]
+    which = np.arange(len(of)) + (code.offset[symbols] - ends + lengths).take(of)
+    nodes = code.nodes.take(which)
+    slots = []
+    for i, context in enumerate(contexts):
+        slot = mix(context + np.uint64(i << 56)).astype(np.uint32).take(of)
+        slot += nodes
+        slot >>= np.uint32(12)
+        slots.append(slot.astype(np.intp))
     texts_end = np.concatenate([[0], ends[np.searchsorted(at, begins + sizes)]])
-    return Bits(code.bits[which], slots, line[at - 1][of], texts_end)
+    return Bits(code.bits.take(which), slots, line[at - 1].take(of), texts_end)
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -113,6 +115,10 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.clip(np.round(16 * np.log((ones + 0.4) / (zeros + 0.4))), -127, 127).astype(np.int8)
 
 
+# How sure an opinion is, from 0 to 3, by its byte.
+SURE = np.minimum(np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(np.int16)) // 16, 3).astype(np.uint8)
+
+
 class Mixer:
     """Gated weights over the contexts' opinions, then a refinement by last byte and mixed opinion."""
 
@@ -123,8 +129,8 @@ class Mixer:
     @staticmethod
     def gate(opinions: list[np.ndarray]) -> np.ndarray:
         """Which weights to use: how sure the longer byte context and the word context are."""
-        sure = [np.minimum(np.abs(o.astype(np.int16)) >> 4, 3) for o in opinions[-2:]]
-        return sure[0] * 4 + sure[1]
+        longer, word = (o.view(np.uint8) for o in opinions[-2:])
+        return (4 * SURE).take(longer) + SURE.take(word)
 
     def place(self, opinions: list[np.ndarray], last: np.ndarray) -> np.ndarray:
         """Where in the refinement each bit stands."""
@@ -132,7 +138,7 @@ class Mixer:
         scale = self.weights * np.float32((STEPS - 1) / 16 / 16)
         total = np.full(len(gate), (STEPS - 1) / 2 + 0.5, np.float32)
         for i, opinion in enumerate(opinions):
-            total += scale[:, i][gate] * opinion
+            total += np.ascontiguousarray(scale[:, i]).take(gate) * opinion
         return np.clip(total, 0, STEPS - 1).astype(np.int32) + last * np.int32(STEPS)
 
     def learn(self, opinions: list[np.ndarray], bits: np.ndarray, last: np.ndarray, batch: int = 2048) -> None:
@@ -152,19 +158,20 @@ class Mixer:
 
     def costs(self) -> np.ndarray:
         """Bits that a 0 and a 1 take at each place."""
-        return -np.log2(np.stack([1 - self.refined, self.refined])).astype(np.float32).reshape(2, -1)
+        return -np.log2(np.stack([1 - self.refined, self.refined])).astype(np.float32).ravel()
 
 
 class Model(NamedTuple):
     code: Spelling
     tables: list[np.ndarray]
     mixer: Mixer
+    costs: np.ndarray
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """Bits that each text with its end takes."""
         spelled = spell(texts, self.code)
-        place = self.mixer.place([t[s] for t, s in zip(self.tables, spelled.slots)], spelled.last)
-        cost = self.mixer.costs().ravel()[place + spelled.value * np.int32(256 * STEPS)]
+        place = self.mixer.place([t.take(s) for t, s in zip(self.tables, spelled.slots)], spelled.last)
+        cost = self.costs.take(place + spelled.value * np.int32(256 * STEPS))
         return np.add.reduceat(cost.astype(np.float64), spelled.first[:-1])
 
 
@@ -209,7 +216,7 @@ def train_model(texts: DataFrame, sample: int = 400, longest: int = 10_000) -> M
             seen[np.arange(len(slots)), spelled.value] -= 1
             opinions.append(log_odds(np.maximum(seen[:, 0], 0), np.maximum(seen[:, 1], 0)))
         mixer.learn(opinions, spelled.value, spelled.last)
-    return Model(code, tables, mixer)
+    return Model(code, tables, mixer, mixer.costs())
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

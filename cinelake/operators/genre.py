@@ -90,7 +90,12 @@ def average_by_title(
     One row per distinct key (and ``by`` value) among films with at least one
     rating row. ``keep_year`` keeps the whole key as the title.
     """
-    grouped = weighted_pairs(films, totals, *by).groupBy(*by, KEY).agg(mean_stars().alias("avrating"))
+    return average_pairs(weighted_pairs(films, totals, *by), keep_year, by)
+
+
+def average_pairs(pairs: DataFrame, keep_year: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """The report rows of :func:`average_by_title` from the result of :func:`weighted_pairs`."""
+    grouped = pairs.groupBy(*by, KEY).agg(mean_stars().alias("avrating"))
     title = F.col(KEY) if keep_year else short_title(KEY)
     return grouped.select(
         *by, title.alias("title"), title_year(KEY).alias("year"), "avrating"

@@ -134,10 +134,10 @@ def rating_file_summary(spark: SparkSession, log_dir: str) -> DataFrame:
 
     ``lines`` (header excluded, blank lines included), ``accepted`` and
     ``rejected`` rows (see :func:`rating_lines_rejected`), distinct ``users``
-    and ``films`` among accepted rows, their first and last ``rated_at`` as
-    written, ``landed_at`` and ``landing_delay_s``: seconds from the last
-    rating time to the landing time, NULL when the file has no accepted row.
-    The delay uses only times written in epoch seconds (below 10^10).
+    and ``films`` among accepted rows, their first and last ``rated_at``,
+    ``landed_at`` and ``landing_delay_s``: seconds from the last rating time to
+    the landing time. These use only times written in epoch seconds (below
+    10^10) and are NULL without any; ``not_seconds`` counts the other accepted rows.
     """
     lines = LD.data_lines(LD.landing_table(spark, log_dir, LD.RATING_LINES))
     typed = with_reason(parse_lines(lines, L.RATINGS, HIVE, keep=("file_name", "line_no", "file_modified")))
@@ -149,11 +149,11 @@ def rating_file_summary(spark: SparkSession, log_dir: str) -> DataFrame:
         F.count_if(~ok).alias("rejected"),
         F.count_distinct(F.when(ok, F.col("user_id"))).alias("users"),
         F.count_distinct(F.when(ok, F.col("movie_id"))).alias("films"),
-        F.min(F.when(ok, F.col("rated_at"))).alias("first_rated_at"),
-        F.max(F.when(ok, F.col("rated_at"))).alias("last_rated_at"),
-        F.max(seconds).alias("_last_seconds"),
+        F.min(seconds).alias("first_rated_at"),
+        F.max(seconds).alias("last_rated_at"),
+        F.count_if(ok & (F.col("rated_at") >= 10**10)).alias("not_seconds"),
         F.max("file_modified").alias("landed_at"),
     )
     return summary.withColumn(
-        "landing_delay_s", F.unix_timestamp("landed_at") - F.col("_last_seconds")
-    ).drop("_last_seconds")
+        "landing_delay_s", F.unix_timestamp("landed_at") - F.col("last_rated_at")
+    )

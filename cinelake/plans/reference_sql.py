@@ -153,7 +153,9 @@ RATING_FILE_SUMMARY_SQL = (
     "count(*) FILTER (WHERE NOT ok) AS rejected, "
     "count(DISTINCT user_id) FILTER (WHERE ok) AS users, "
     "count(DISTINCT movie_id) FILTER (WHERE ok) AS films, "
-    "min(rated_at) FILTER (WHERE ok) AS first_rated_at, max(rated_at) FILTER (WHERE ok) AS last_rated_at, "
+    "min(rated_at) FILTER (WHERE ok AND rated_at < 10000000000) AS first_rated_at, "
+    "max(rated_at) FILTER (WHERE ok AND rated_at < 10000000000) AS last_rated_at, "
+    "count(*) FILTER (WHERE ok AND rated_at >= 10000000000) AS not_seconds, "
     "max(l.file_modified) AS landed_at, "
     "CAST(epoch(max(l.file_modified)) AS BIGINT) "
     "- max(rated_at) FILTER (WHERE ok AND rated_at < 10000000000) AS landing_delay_s "

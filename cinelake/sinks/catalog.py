@@ -15,23 +15,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelake.functions.text import HIVE, ident, literal
+from cinelake.functions.text import HIVE, IDENTIFIER, ident, literal
 from cinelake.sources.layouts import Layout
 from cinelake.sources.parse import FIELDS, fields_sql, typed_values_sql
 from cinelake.sources.text_files import TEXT_OPTIONS, WHOLE_LINE_OPTIONS
 
-# Names a database or table may have: ASCII letters, digits and underscores,
-# not starting with a digit.
-IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+# Table property that says how an object was made, so that another job never takes it for its own.
+DEFINITION = "cinelake.definition"
+
+# Names of source tables, which no report may take; nor may one end like the tables beside a report.
+SOURCE_TABLES = ("movies", "ratings", "movies_with_header", "ratings_alt")
+HELPER_ENDINGS = ("_lines", "_export")
 
 
 def require_identifier(name: str | None, what: str) -> str:
     """Return ``name`` in lower case, or raise ``ValueError`` if it is not an identifier."""
-    if name is None or not IDENTIFIER.fullmatch(name):
+    if name is None or not re.fullmatch(IDENTIFIER, name):
         raise ValueError(f"{what} {name!r} is not an identifier (letters, digits, underscore)")
     return name.lower()
 
 
+def require_report_name(name: str | None) -> str:
+    """:func:`require_identifier` for a report table, refusing names the jobs use for other tables."""
+    name = require_identifier(name, "table")
+    if name in SOURCE_TABLES or name.endswith(HELPER_ENDINGS):
+        raise ValueError(f"table name {name!r} is kept for source and helper tables")
+    return name
+
+
+def require_definition(spark: SparkSession, database: str, table: str, definition: str) -> None:
+    """Raise ``ValueError`` if ``database.table`` exists but was not made by ``definition``."""
+    if table_exists(spark, database, table):
+        rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+        found = {r["key"]: r["value"] for r in rows}.get(DEFINITION)
+        if found != definition:
+            raise ValueError(f"{database}.{table} exists with another definition: {found}, not {definition}")
+
+
+def text_definition(
+    folder: str, layout: Layout, skip_header: bool, dialect: str = HIVE, varchar: Mapping[str, int] | None = None
+) -> str:
+    """What :func:`register_text_table` records of a table: how which folder is read."""
+    columns = " ".join(f"{name}:{kind}" for name, kind in layout.columns)
+    return f"{dialect} text in {folder}, header {skip_header}, separator {ord(layout.sep)}, {columns}, cut {dict(varchar or {})}"
+
+
 def qualified(database: str, table: str) -> str:
     return f"{ident(database)}.{ident(table)}"
 
@@ -59,12 +87,17 @@ def register_text_table(
     """Register ``{name}_lines`` over ``folder`` and the typed view ``{name}`` if missing.
 
     Each object is checked on its own, so a half-finished earlier run is
-    completed and existing definitions are reused, never redefined. The raw
+    completed and existing definitions are reused, never redefined; an object
+    with another definition raises ``ValueError`` before anything is created. The raw
     table's file listing is refreshed, so files landed since the last run are
     read. Returns True when anything was created.
     """
     created = False
     raw = f"{name}_lines"
+    definition = text_definition(folder, layout, skip_header, dialect, varchar)
+    for existing in (raw, name):
+        require_definition(spark, database, existing, definition)
+    properties = f"TBLPROPERTIES ({literal(DEFINITION)} = {literal(definition)})"
     if not table_exists(spark, database, raw):
         options = dict(WHOLE_LINE_OPTIONS if skip_header else TEXT_OPTIONS)
         options["path"] = folder
@@ -72,7 +105,7 @@ def register_text_table(
         opts = ", ".join(f"{ident(k)} {literal(v)}" for k, v in options.items())
         schema = "(line STRING)" if skip_header else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified(database, raw)} {schema} USING {fmt} OPTIONS ({opts})"
+            f"CREATE TABLE IF NOT EXISTS {qualified(database, raw)} {schema} USING {fmt} OPTIONS ({opts}) {properties}"
         )
         created = True
     if not table_exists(spark, database, name):
@@ -83,7 +116,7 @@ def register_text_table(
         # The typed values come out of a one-row generator, as in the DataFrame
         # readers, so filters on them never repeat the split of the line.
         spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} AS "
+            f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} {properties} AS "
             f"SELECT inline(array(named_struct({values}))), source_file FROM "
             f"(SELECT {cut} AS {FIELDS}, _metadata.file_path AS source_file "
             f"FROM {qualified(database, raw)})"
@@ -98,14 +131,17 @@ def refresh(spark: SparkSession, database: str, table: str) -> None:
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
-def create_table_at(spark: SparkSession, database: str, table: str, location: str, fmt: str = "parquet") -> bool:
+def create_table_at(
+    spark: SparkSession, database: str, table: str, location: str, fmt: str = "parquet", definition: str = ""
+) -> bool:
     """Create a table over files already written at ``location``.
 
     The catalog entry appears in one step, so readers see either no table or a
     complete one. Returns False when another run created the table first.
     """
     try:
-        spark.sql(f"CREATE TABLE {qualified(database, table)} USING {fmt} LOCATION {literal(location)}")
+        properties = f"TBLPROPERTIES ({literal(DEFINITION)} = {literal(definition)})"
+        spark.sql(f"CREATE TABLE {qualified(database, table)} USING {fmt} LOCATION {literal(location)} {properties}")
         return True
     except Exception as err:
         if "TABLE_OR_VIEW_ALREADY_EXISTS" in str(err) or table_exists(spark, database, table):
@@ -113,7 +149,9 @@ def create_table_at(spark: SparkSession, database: str, table: str, location: st
         raise
 
 
-def store_once(spark: SparkSession, df: DataFrame, database: str, table: str, folder: str) -> bool:
+def store_once(
+    spark: SparkSession, df: DataFrame, database: str, table: str, folder: str, definition: str = ""
+) -> bool:
     """Store ``df`` as ``database.table`` unless the table exists; True when this call stored it.
 
     The rows go to a folder of this run under ``folder``; the table appears in
@@ -124,7 +162,7 @@ def store_once(spark: SparkSession, df: DataFrame, database: str, table: str, fo
         return False
     location = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    return create_table_at(spark, database, table, location)
+    return create_table_at(spark, database, table, location, definition=definition)
 
 
 def switch_location(spark: SparkSession, database: str, table: str, location: str) -> None:

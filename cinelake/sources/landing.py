@@ -25,18 +25,8 @@ GENRE_REQUESTS = "genre_requests"
 
 
 def landing_table(spark: SparkSession, log_dir: str, name: str) -> DataFrame:
-    """Read the landing log ``name`` stored as ``{log_dir}/{name}.parquet``.
-
-    Parsing lines is CPU work, and a Parquet row group is read by one task. A
-    log kept in fewer files than the cluster has cores (often one file with one
-    large row group) is therefore spread round-robin over the cores before it
-    is parsed. Logs of many files are read as they are, with no extra shuffle.
-    """
-    df = spark.read.parquet(f"{log_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        df = df.repartition(cores)
-    return df
+    """Read the landing log ``name`` stored as ``{log_dir}/{name}.parquet``; Spark splits its files."""
+    return spark.read.parquet(f"{log_dir.rstrip('/')}/{name}.parquet")
 
 
 def data_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:

@@ -109,5 +109,5 @@ def test_rating_file_summary_by_hand(spark, tmp_path):
     row = catalogue.rating_file_summary(spark, str(tmp_path)).first()
     landed = int(row.landed_at.timestamp())
     assert (row.lines, row.accepted, row.rejected, row.users, row.films) == (5, 3, 2, 2, 2)
-    assert (row.first_rated_at, row.last_rated_at) == (100, 1000000000000)
+    assert (row.first_rated_at, row.last_rated_at, row.not_seconds) == (100, 200, 1)
     assert row.landing_delay_s == landed - 200
