@@ -7,7 +7,9 @@ space; A-Z hash like a-z.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +46,23 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+@cache
+def reuse_memory() -> None:
+    """Let this process keep up to 64 MB of freed memory, so that arrays of the next piece need no new pages.
+
+    Without it, fetching and clearing pages takes longer than the work on short pieces. Only
+    the GNU C library has this setting; elsewhere nothing changes.
+    """
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        trim_threshold, map_threshold = -1, -3
+        library.mallopt(trim_threshold, 1 << 26)
+        library.mallopt(map_threshold, 1 << 25)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece take about ``limit`` bytes; no text is cut."""
+    reuse_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
