@@ -33,6 +33,10 @@ PIECE = 1 << 16
 # No UTF-8 text has this byte, so it can mark the end.
 END = 0xFF
 END_WORD = np.uint64(0x5EED)
+# By byte: its lower case, and whether it ends a word. By place in a word, up to a repeat after 64: a factor of the word's hash.
+SMALL = LOWER.astype(np.uint8)
+GAP = WHITE | np.isin(np.arange(256), [0, END])
+PLACE_CODES = mix(np.arange(64)) | np.uint64(1)
 # Words whose counts every task holds; the others are joined.
 FREQUENT = 1 << 19
 
@@ -78,20 +82,20 @@ def spell(texts: pa.Array, code: Spelling) -> Bits:
     # Four empty bytes before each text, the end mark after it.
     begins = bounds[:-1] + 5 * np.arange(len(sizes)) + 4
     line = np.zeros(len(body) + 5 * len(sizes), np.uint8)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    line[np.arange(len(body)) + 5 * owner + 4] = LOWER[body]
-    line[begins + sizes] = END
     scored = np.ones(len(line), bool)
     for back in range(1, 5):
         scored[begins - back] = False
     at = np.flatnonzero(scored)
+    scored[begins + sizes] = False
+    line[scored] = SMALL.take(body)
+    line[begins + sizes] = END
     back = [line[at - k].astype(np.uint64) << np.uint64(8 * k - 8) for k in range(1, 5)]
     two = back[0] | back[1]
     # Hash of the word up to each place.
     row = np.arange(len(line))
-    gap = WHITE[line] | (line == 0) | (line == END)
+    gap = GAP.take(line)
     start = np.maximum.accumulate(np.where(gap, row + 1, 0))
-    sums = np.cumsum(np.where(gap, np.uint64(0), BYTE_CODES[line] * (mix(np.arange(64)) | np.uint64(1))[(row - start) % 64]))
+    sums = np.cumsum(np.where(gap, np.uint64(0), BYTE_CODES.take(line) * PLACE_CODES.take((row - start) & 63)))
     sums = np.concatenate([[np.uint64(0)], sums])
     contexts = [two, two | back[2] | back[3], sums[at] - sums[start[at - 1]]]
     symbols = line[at]
