@@ -11,14 +11,14 @@ bucket by bucket: the stored table, which grows with every delivery, is
 scanned but never shuffled. The result is written, bucketed again, into a
 fresh folder and the table is then pointed at it, so readers never see a
 half-written table and a failed merge leaves the previous version in place.
-Merging rows already merged reproduces the same table.
+Merging rows already merged writes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cinelake.operators.merge import KEY, ORDER, PAYLOAD, latest_per_key, mergeable
 from cinelake.sinks import catalog
@@ -53,6 +53,8 @@ def merge_rating_rows(
         return catalog.read_table(spark, database, table)
 
     current = catalog.read_table(spark, database, table)
+    if _paired(current, batch, "right_outer").where(_newer()).isEmpty():
+        return current
     stored_buckets = _bucket_count(spark, database, table) or buckets
     merged = upsert(current, batch)
     staged = f"{table}__next_{uuid.uuid4().hex[:12]}"
@@ -64,18 +66,24 @@ def merge_rating_rows(
 
 def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of ``current`` replaced by ``batch`` rows that win on the merge order; new keys added."""
-    c, b = current.alias("c"), batch.alias("b")
-    joined = c.join(b, [F.col(f"c.{k}") == F.col(f"b.{k}") for k in KEY], "full_outer")
-    newer = F.col("c.rated_at").isNull() | (
-        F.col("b.rated_at").isNotNull()
-        & (F.struct(*[F.col(f"b.{o}") for o in ORDER]) > F.struct(*[F.col(f"c.{o}") for o in ORDER]))
-    )
+    joined, newer = _paired(current, batch, "full_outer"), _newer()
     return joined.select(
         *[F.coalesce(F.col(f"c.{k}"), F.col(f"b.{k}")).alias(k) for k in KEY],
         *[F.when(newer, F.col(f"b.{p}")).otherwise(F.col(f"c.{p}")).alias(p) for p in PAYLOAD],
     )
 
 
+def _paired(current: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    """Stored rows (``c``) beside the batch's rows (``b``) of the same key."""
+    return current.alias("c").join(batch.alias("b"), [F.col(f"c.{k}") == F.col(f"b.{k}") for k in KEY], how)
+
+
+def _newer() -> Column:
+    """Whether a pair's batch row replaces or adds to what is stored."""
+    stored, new = (F.struct(*[F.col(f"{side}.{o}") for o in ORDER]) for side in "cb")
+    return F.col("c.rated_at").isNull() | (F.col("b.rated_at").isNotNull() & (new > stored))
+
+
 def _write_bucketed(df: DataFrame, database: str, table: str, location: str, buckets: int) -> None:
     (
         df.write.mode("errorifexists")

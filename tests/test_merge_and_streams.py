@@ -40,9 +40,11 @@ def test_merge_in_landing_order_and_rerun(spark, scratch_dir):
     db = f"ratings_{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame(ROWS, ROW)
     merge_rating_rows(spark, scratch_dir, db, "current", df.where(f"file_name = 'a.csv'"))
-    merge_rating_rows(spark, scratch_dir, db, "current", df.where(f"file_name = 'b.csv'"))
+    before = merge_rating_rows(spark, scratch_dir, db, "current", df.where(f"file_name = 'b.csv'")).inputFiles()
     table = merge_rating_rows(spark, scratch_dir, db, "current", df.where(f"file_name = 'b.csv'"))
     assert {tuple(r)[:4] for r in table.select("user_id", "movie_id", "rating", "rated_at").collect()} == EXPECTED
+    # Merging the same rows again wrote nothing.
+    assert sorted(table.inputFiles()) == sorted(before)
 
 
 RATING_FILES = {
