@@ -66,7 +66,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataF
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: int = 3,
-                curriculum: Sequence[Sequence[float]] = CURRICULUM) -> DataFrame:
+                curriculum: Sequence[Sequence[float]] = CURRICULUM, key: str = "doc_id") -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     ``docs`` needs ``doc_id, source`` and ``text``; other columns are ignored. A source's
@@ -75,14 +75,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: int =
     in part. Returns one row per row of ``docs``: ``doc_id, size`` (words), ``source_size,
     target, taken`` (words, repeats counted) and ``due``, for each time the document is
     taken the time from 0 to 1. A null or blank text has no words, is taken never and
-    has no time. Null sources are one source. Reruns give the same mix.
+    has no time. Null sources are one source. Reruns give the same mix. ``key`` may name a
+    column that tells rows with equal or no doc_ids apart; it is then returned too.
     """
+    ids = list(dict.fromkeys(["doc_id", key]))
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id").alias("spread"))
+    rows = docs.select(*ids, "source", words.alias("size"), F.xxhash64("doc_id").alias("spread"))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     known = targets.withColumnRenamed("source", "name")
     rows = rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    rows = running_totals(rows, ["rank", "spread", "doc_id", "size"], "size")
+    rows = running_totals(rows, ["rank", "spread", "doc_id", "size", *ids[1:]], "size")
     size, at = F.col("size"), F.col("before") - F.col("start")
     wanted = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.expr("cast(round(target) AS bigint) div source_size")).otherwise(0)
@@ -99,19 +101,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: int =
         return result
 
     turns = F.slice(F.sequence(F.lit(0), F.lit(most)), F.lit(1), F.col("times"))
-    return rows.select("doc_id", "size", "source_size", "target", "taken", F.transform(turns, due).alias("due"))
+    return rows.select(*ids, "size", "source_size", "target", "taken", F.transform(turns, due).alias("due"))
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` in training order, each as often as ``mix`` takes it.
 
     A document taken in part at last is cut after that many words, which are then
-    joined by single spaces. Needs unique doc_ids.
+    joined by single spaces. ``key`` names a column of both that is unique and never null.
     """
-    plan = mix.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("due"))
-    rows = docs.join(plan, "doc_id")
+    plan = mix.select(key, F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("due"))
+    rows = docs.join(plan, key)
     left = (F.col("_taken") - F.col("pos") * F.col("_size")).cast("int")
     words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     cut = F.when(left < F.col("_size"), F.array_join(F.slice(words, F.lit(1), left), " ")).otherwise(F.col("text"))
-    rows = rows.withColumn("text", cut).repartitionByRange("col", "doc_id").sortWithinPartitions("col", "doc_id")
+    rows = rows.withColumn("text", cut).repartitionByRange("col", key).sortWithinPartitions("col", key)
     return rows.select(docs.columns)

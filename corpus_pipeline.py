@@ -16,7 +16,15 @@ from cinelake.llm.jaccard import similar_texts
 from cinelake.llm.language import detect_language, sample_texts
 from cinelake.llm.mixing import mix_sources, mixed_documents
 from cinelake.llm.packing import pack_texts
-from cinelake.session import checkpoint_dir
+from cinelake.session import checkpoint_dir, materialize
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as doc_ids may repeat or be null.
+
+    The rows are stored with it, so that a task run again cannot hand out other keys.
+    """
+    return materialize(docs.sparkSession, docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,20 +34,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return docs.join(find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each text, the one with the largest doc_id."""
+    rows = with_row_key(docs)
+    found = find_copies(rows.select(F.struct("doc_id", "row_key").alias("doc_id"), "text"))
+    return rows.join(found.where("kept").select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = similar_texts(docs, shingle=5, share=(4, 5))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group that shares four fifths of its five-word shingles, the one with the smallest doc_id."""
+    rows = with_row_key(docs)
+    groups = similar_texts(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=5, share=(4, 5))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out so that sources meet their weights."""
-    mixed = mixed_documents(docs, mix_sources(docs))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    rows = with_row_key(docs)
+    mixed = mixed_documents(rows, mix_sources(rows, key="row_key"), key="row_key")
+    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

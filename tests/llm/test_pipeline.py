@@ -20,3 +20,19 @@ def test_stages_keep_their_promises(spark, data_root):
     assert kept["language"] > 0.95 * kept["start"]
     packed = corpus_pipeline.run(spark, folder)
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_repeated_rows_and_rows_without_an_id_lose_no_text(spark):
+    texts = {i: " ".join(f"w{i * 50 + k}" for k in range(40)) for i in range(12)}
+    near = texts[3] + " more"
+    rows = [(i, texts[i]) for i in range(10)] + [(2, texts[2])] * 3 + [(None, texts[10]), (None, texts[11]), (None, texts[4])]
+    rows += [(5, texts[5] + " more"), (None, near), (None, near)]
+    docs = spark.createDataFrame([(d, "one", t) for d, t in rows], "doc_id long, source string, text string")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long")).repartition(5)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in exact.collect()) == sorted({t for _, t in rows})
+    assert {r.doc_id for r in exact.collect() if r.text == texts[4]} == {4}
+    alone = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert len(alone) == 12 and {r.text for r in alone if r.doc_id is None} == {texts[10], texts[11]}
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(t for _, t in rows)
