@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cinelake.llm.order import running_totals
+from cinelake.llm.order import range_sorted, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 # How much of a source is wanted at evenly spaced times, by its place among the weights:
@@ -115,5 +115,4 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> Dat
     left = (F.col("_taken") - F.col("pos") * F.col("_size")).cast("int")
     words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     cut = F.when(left < F.col("_size"), F.array_join(F.slice(words, F.lit(1), left), " ")).otherwise(F.col("text"))
-    rows = rows.withColumn("text", cut).repartitionByRange("col", key).sortWithinPartitions("col", key)
-    return rows.select(docs.columns)
+    return range_sorted(rows.withColumn("text", cut), "col", key).select(docs.columns)

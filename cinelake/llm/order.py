@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cinelake.session import materialize
 
 
+def range_sorted(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sorted over all partitions: each holds later rows than the one before."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def stored_order(rows: DataFrame) -> DataFrame:
+    """Rows read from Parquet files in the order they were written in.
+
+    Spark deals files to tasks by their length, so a plain read loses the order.
+    """
+    # Names count up, and a longer number is a later one.
+    name = F.col("_metadata.file_name")
+    placed = rows.select("*", F.length(name).alias("_digits"), name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return range_sorted(placed, "_digits", "_file", "_row").select(rows.columns)
+
+
 def running_totals(rows: DataFrame, order: list[str], value: str) -> DataFrame:
     """Adds ``place`` (0 for the first row in ``order``), ``before`` (the sum of ``value``
     over all earlier rows) and the overall ``rows_total`` and ``value_total``.

@@ -99,20 +99,26 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def fill(waiting: list[Piece], limits: tuple[int, int, int], keep: int) -> Iterator[list[Piece]]:
-    """Full sequences from ``waiting``, which is left with ``keep`` pieces or fewer."""
+def fill(waiting: list[Piece], limits: tuple[int, int, int], keep: int, ahead: int | None = None) -> Iterator[list[Piece]]:
+    """Full sequences from ``waiting``, which is left with ``keep`` pieces or fewer.
+
+    With ``ahead``, each begins with the piece that waits longest and goes on with some of the next so many.
+    """
     needs = np.array([[len(p.ids) // 4, 1, p.loss] for p in waiting], np.int64).reshape(-1, 3)
     free = np.ones(len(waiting), bool)
     scale = 1 / np.maximum(np.array(limits, float), 1) ** 2
     left = len(waiting)
     while left > keep:
         room, taken = np.array(limits, np.int64), []
+        near = free.copy()
+        if ahead:
+            near[np.flatnonzero(free)[ahead:]] = False
         while True:
-            fits = np.flatnonzero(free & (needs[:, 0] <= room[0]) & (needs[:, 2] <= room[2])) if room[1] else []
+            fits = np.flatnonzero(near & (needs[:, 0] <= room[0]) & (needs[:, 2] <= room[2])) if room[1] else []
             if not len(fits):
                 break
-            best = fits[np.argmax(needs[fits] @ (room * scale))]
-            free[best] = False
+            best = fits[0] if ahead and not taken else fits[np.argmax(needs[fits] @ (room * scale))]
+            free[best] = near[best] = False
             room = room - needs[best]
             taken.append(waiting[best])
         left -= len(taken)
@@ -121,7 +127,7 @@ def fill(waiting: list[Piece], limits: tuple[int, int, int], keep: int) -> Itera
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, length: int = 2048, segments: int = 64, loss: int | None = None,
-               prompt: str | None = None, end_id: int = 1) -> DataFrame:
+               prompt: str | None = None, end_id: int = 1, ahead: int | None = None) -> DataFrame:
     """Pack every row of ``docs`` into sequences of at most ``length`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``. A row's tokens are those of its text and then
@@ -134,6 +140,9 @@ def pack_texts(docs: DataFrame, tokenizer: str, length: int = 2048, segments: in
     (little-endian 32-bit), ``doc_tokens, sequence_id, offset``. A null text has no tokens
     but the end. Repeated rows and rows without an id are packed like others. Each
     task packs its own rows, without a shuffle; ``tokenizer`` is a path every executor can read.
+
+    With ``ahead``, sequence_id follows the order of the rows: each sequence begins with the
+    first piece not yet packed, and takes others only from the next ``ahead`` pieces.
     """
     loss = loss or length
     size = min(length, loss)
@@ -168,11 +177,11 @@ def pack_texts(docs: DataFrame, tokenizer: str, length: int = 2048, segments: in
                     part = ids[at : at + 4 * size]
                     bears = max(0, at + len(part) - max(at, len(before))) // 4
                     one = Piece(doc, at // 4, part, bears, len(ids) // 4)
-                    (full if len(part) == 4 * length else waiting).append(one)
+                    (full if len(part) == 4 * length and not ahead else waiting).append(one)
             yield from rows([p] for p in full)
             if len(waiting) > 2 * WAITING:
-                yield from rows(fill(waiting, (length, segments, loss), WAITING))
-        yield from rows(fill(waiting, (length, segments, loss), 0))
+                yield from rows(fill(waiting, (length, segments, loss), WAITING, ahead))
+        yield from rows(fill(waiting, (length, segments, loss), 0, ahead))
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names)

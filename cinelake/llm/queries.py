@@ -16,6 +16,7 @@ from cinelake.llm.jaccard import similar_texts
 from cinelake.llm.language import detect_language, sample_texts
 from cinelake.llm.lattice import near_vectors
 from cinelake.llm.mixing import mix_sources
+from cinelake.llm.order import range_sorted
 from cinelake.llm.packing import pack_texts
 from cinelake.llm.passages import repeated_passages
 from cinelake.llm.scoring import score_texts
@@ -63,8 +64,8 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words to take from each document so that the sources weigh 5, 2 and 1 in turn."""
-    return mix_sources(documents(spark, sf_dir))
+    """Words to take from each document so that the sources weigh 5, 2 and 1 in turn, by the time each is due first."""
+    return range_sorted(mix_sources(documents(spark, sf_dir)), F.get("due", F.lit(0)).asc_nulls_last(), F.col("doc_id"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cinelake.llm.copies import find_copies
 from cinelake.llm.jaccard import similar_texts
 from cinelake.llm.language import detect_language, sample_texts
 from cinelake.llm.mixing import mix_sources, mixed_documents
+from cinelake.llm.order import stored_order
 from cinelake.llm.packing import pack_texts
 from cinelake.session import checkpoint_dir, materialize
 
@@ -58,8 +59,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokens packed into sequences of 2048."""
-    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokens packed into sequences of 2048, numbered in training order: that of the Parquet files ``docs`` is read from."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_texts(stored_order(docs), tokenizer, ahead=256)
 
 
 STAGES = [

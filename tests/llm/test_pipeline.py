@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cinelake.llm.queries import source_mix
 
 
 def test_stages_keep_their_promises(spark, data_root):
@@ -36,3 +37,17 @@ def test_repeated_rows_and_rows_without_an_id_lose_no_text(spark):
     assert len(alone) == 12 and {r.text for r in alone if r.doc_id is None} == {texts[10], texts[11]}
     mixed = corpus_pipeline.mix_by_source(spark, docs, "")
     assert sorted(r.text for r in mixed.collect()) == sorted(t for _, t in rows)
+
+
+def test_sequences_are_numbered_in_training_order(spark, scratch_dir):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', int(20 + id % 90 + id / 10)) AS text")
+    docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch_dir}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").collect()
+    begins = [r.doc_id for r in sorted(packed, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert begins == sorted(begins) and {r.doc_id for r in packed} == set(range(3000))
+    assert sum(r.length for r in packed) > 0.95 * 2048 * len(begins)
+
+
+def test_mix_is_sorted_by_time(spark, data_root):
+    first = [r.due[0] if r.due else 2.0 for r in source_mix(spark, f"{data_root}/sf0.001").collect()]
+    assert len(set(first)) > 100 and first == sorted(first)
