@@ -39,12 +39,17 @@ def curve_index(cell: str, dims: int, bits: int = BITS) -> Column:
         shiftleft(h, 1) | (shiftright(x[{axis}], {bits - 1} - k div {dims}) & 1))"""))
 
 
-def _number(docs: DataFrame, name: str) -> Column:
-    """A column as a number that sorts alike; text by its first seven bytes."""
-    if isinstance(docs.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def range_ends(docs: DataFrame, name: str) -> list:
+    """The last value of each of ``2 ** BITS`` ranges with about equal row counts; a frequent value may end several."""
+    parts = 2**BITS
+    if not isinstance(docs.schema[name].dataType, StringType):
+        steps = [(i + 1) / parts for i in range(parts - 1)]
+        return sorted(set(docs.agg(F.percentile_approx(F.col(name).cast("double"), steps, 10000)).first()[0] or []))
+    # Texts that begin alike differ too: whole values are sorted, and their rows counted up.
+    values = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("held"))
+    values = running_totals(values, ["value"], "held")
+    ends = values.where(F.expr(f"(before + held) * {parts} div value_total > before * {parts} div value_total"))
+    return sorted(r["value"] for r in ends.select("value").collect())
 
 
 def hilbert_order(docs: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -59,13 +64,11 @@ def hilbert_order(docs: DataFrame, dimensions: list[str], shards: int) -> DataFr
     index), ``shard`` and ``slot``, the place in the shard from 0. A null text has no
     bytes. Repeated rows and null ids each take a slot of their own.
     """
-    values = docs.select(*[_number(docs, name).alias(f"d{i}") for i, name in enumerate(dimensions)])
-    steps = [(i + 1) / 2**BITS for i in range(2**BITS - 1)]
-    cuts = values.agg(*[F.percentile_approx(c, steps, 10000).alias(c) for c in values.columns]).first()
     cell = []
-    for i, name in enumerate(dimensions):
-        bounds = sorted(set(cuts[i] or []))
-        cell.append(sum((F.coalesce(_number(docs, name) > b, F.lit(False)).cast("int") for b in bounds), F.lit(0)))
+    for name in dimensions:
+        value = F.col(name) if isinstance(docs.schema[name].dataType, StringType) else F.col(name).cast("double")
+        ends = range_ends(docs, name)[: 2**BITS - 1]
+        cell.append(sum((F.coalesce(value > end, F.lit(False)).cast("int") for end in ends), F.lit(0)))
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),

@@ -37,6 +37,12 @@ def test_shards_are_gapless_and_even(spark, scratch_dir):
     assert hilbert_order(docs.limit(0), ["source"], 4).count() == 0
 
 
+def test_texts_that_begin_alike_are_told_apart(spark):
+    docs = spark.range(320).selectExpr("id AS doc_id", "'t' AS text", "concat('https://site', char(97 + id % 16)) AS source")
+    found = hilbert_order(docs, ["source"], 16).collect()
+    assert {(r.doc_id % 16, r.shard) for r in found} == {(i, i) for i in range(16)}
+
+
 def test_written_shards_hold_every_row_in_order(spark, scratch_dir):
     docs = spark.range(200).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"), (F.col("id") % 7).alias("n"))
     order = hilbert_order(docs, ["n", "text"], 4)
