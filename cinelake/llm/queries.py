@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cinelake.llm.byte_pairs import decode_ids, encode_texts
 from cinelake.llm.copies import find_copies
 from cinelake.llm.hilbert import hilbert_order
 from cinelake.llm.jaccard import similar_texts
@@ -21,6 +22,7 @@ from cinelake.llm.packing import pack_texts
 from cinelake.llm.passages import repeated_passages
 from cinelake.llm.scoring import score_texts
 from cinelake.llm.secrets import find_secrets
+from cinelake.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,3 +98,35 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of fifty words or more that repeat across documents, also with small changes."""
     return repeated_passages(documents(spark, sf_dir))
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as byte-level BPE ids and back: digests of its ids and of the decoded bytes."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = decode_ids(encode_texts(documents(spark, sf_dir), ranks), ranks)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings in 64ths, whitened: a row for each of the 32 components of largest variance.
+
+    ``deviation`` is the squared distance from the mean times the squared number of vectors,
+    null where 64 bits don't hold it.
+    """
+    rows = usable_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = rows.select("vec_id", steps.alias("vector"))
+    model = fit_whitening(rows)
+    sums = F.array(*map(F.lit, model.sums)).cast("array<long>")
+    from_mean = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = whiten(rows.withColumn("deviation", deviation), model)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(found)).alias("identity_error"),
+    )
