@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cinelake.llm.alignment import align_texts, count_links
 from cinelake.llm.byte_pairs import decode_ids, encode_texts
 from cinelake.llm.copies import find_copies
 from cinelake.llm.hilbert import hilbert_order
@@ -111,6 +112,14 @@ def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of two tokenizers linked in every document, with a digest of its groups and the links' counts over the corpus."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_texts(documents(spark, sf_dir), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings in 64ths, whitened: a row for each of the 32 components of largest variance.
 
