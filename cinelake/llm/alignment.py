@@ -163,17 +163,17 @@ def _align(a_path: str, b_path: str) -> Callable:
             bounds = np.searchsorted(a_from, np.concatenate([[0], np.cumsum(n_a)]))
 
             # Each document's different pairs of linked tokens, and how often it links them.
-            first = np.frombuffer(known.first, np.int64)
+            first = np.array(known.first)
             count = np.diff(first)[windows]
             ends = np.cumsum(count)
             at = np.repeat(first[windows] - ends + count, count) + np.arange(count.sum())
             owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), count)
-            linked = np.frombuffer(known.links, np.int64)[at] if len(at) else at
+            linked = np.array(known.links)[at] if len(at) else at
             keys, times = np.unique(owner * len(known.pairs) + linked, return_counts=True)
             codes = np.fromiter(known.pairs, np.int64, len(known.pairs))
             offsets = np.searchsorted(keys, np.arange(len(texts) + 1) * len(known.pairs)).astype(np.int32)
             found = [known.texts[w] for w in windows.tolist()]
-            groups = np.concatenate([[0], np.cumsum(np.frombuffer(known.groups, np.int64)[windows])]) if len(windows) else np.zeros(1, np.int64)
+            groups = np.concatenate([[0], np.cumsum(np.array(known.groups)[windows])]) if len(windows) else np.zeros(1, np.int64)
             links = np.concatenate([[0], ends])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id"),

@@ -77,6 +77,14 @@ def test_words_encode_as_whole_texts_do():
     assert ours.encode(texts) == [e.ids for e in plain_a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
 
 
+def test_blocks_of_one_task_share_what_they_remember(spark):
+    # A text of its own block each, in one task.
+    rows = [(i, f"film number {i} was seen " * 200_000) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = count_links(align_texts(docs, A, B)).drop("groups").collect()
+    assert len(found) == 3 and all(r.count_sum > 2 * r.n_links > 0 for r in found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_links(align_texts(docs, A, B)).count() == 0
