@@ -22,22 +22,34 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cinelake.llm.byte_pairs import WORD, Numbers
+from cinelake.llm.byte_pairs import WORD
 from cinelake.llm.grouped import runs
 from cinelake.llm.words import pieces
 from cinelake.session import materialize
 
-# Bytes of text that a task aligns at a time.
-BLOCK = 4 << 20
-# Words and windows that a Python process remembers at most.
-REMEMBERED = 300_000
+# Bytes of text that a task aligns at a time, and how many such pieces make a block.
+PIECE = 1 << 20
+PIECES = 8
+# Windows that a Python process remembers at most.
+REMEMBERED = 200_000
+# Marks the ids of the second tokenizer in a window's key.
+TOP = 1 << 31
 
 
-class ByteTokens(dict):
-    """Token ids of words, by a byte-level BPE tokenizer in the JSON format of ``tokenizers``."""
+class Vocabulary:
+    """The bytes of every token: how many, and whether the first is a space."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.tokens = tokens
+        self.size, self.spaced = np.zeros(max(tokens) + 1, np.int64), np.zeros(max(tokens) + 1, bool)
+        for id, token in tokens.items():
+            self.size[id], self.spaced[id] = len(token), token[:1] == b" "
+
+
+class ByteTokens:
+    """Token ids of texts, by a byte-level BPE tokenizer in the JSON format of ``tokenizers``."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         # The format writes bytes as letters: printable ones as themselves, others from U+0100 on.
@@ -49,20 +61,20 @@ class ByteTokens(dict):
         merged = [vocabulary[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in settings["model"]["merges"]]
         if merged != sorted(merged):
             raise ValueError("the tokenizer's ids must follow the order of its merges")
-        self.tokens = {id: bytes(map(byte.__getitem__, t)) for t, id in vocabulary.items() if id not in special}
-        ranks = {token: id for id, token in self.tokens.items()}
-        self.ids_of = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.words_of = regex.compile(WORD).findall
-
-    def __missing__(self, word: str) -> list[int]:
-        self[word] = ids = self.ids_of(word)
-        return ids
+        ranks = {bytes(map(byte.__getitem__, t)): id for t, id in vocabulary.items() if id not in special}
+        self.vocabulary = Vocabulary({id: token for token, id in ranks.items()})
+        self.of_text, self.of_word = (
+            tiktoken.Encoding("tokens", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for p in (WORD, r"[\s\S]+")
+        )
+        self.words_of, self.gap = regex.compile(WORD).findall, regex.compile(r"\s{1000}").search
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text with a space before it."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        return [list(chain.from_iterable(map(self.__getitem__, self.words_of(" " + t)))) for t in texts]
+        # The library can't cut very long white space itself: it runs out of stack.
+        return [
+            [id for word in self.words_of(" " + t) for id in self.of_word(word)] if self.gap(t) else self.of_text(" " + t)
+            for t in texts
+        ]
 
 
 class PieceTokens:
@@ -71,63 +83,71 @@ class PieceTokens:
     def __init__(self, path: str):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
         named = enumerate(map(model.id_to_piece, range(model.get_piece_size())))
-        self.tokens = {i: bytes([int(p[3:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in named}
+        self.vocabulary = Vocabulary(
+            {i: bytes([int(p[3:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in named}
+        )
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
 
 class Windows(dict):
-    """Numbers of aligned windows, each remembered by its token ids of both tokenizers."""
+    """Numbers of aligned windows, each remembered by its token ids: those of A, then those of B with the top bit set."""
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         super().__init__()
-        self.sizes = [{i: len(t) for i, t in side.tokens.items()} for side in (a, b)]
+        self.a_size, self.b_size = (side.vocabulary.size.tolist() for side in (a, b))
+        self.names = list(map(str, range(max(len(self.a_size), len(self.b_size)))))
         self.start_over()
 
     def start_over(self) -> None:
         self.clear()
-        self.pairs = Numbers()
         self.texts: list[str] = []
         self.groups = array("q")
         self.links = array("q")
         self.first = array("q", [0])
 
-    def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        texts = []
-        for a, b in self.align(*key):
-            texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            self.links.extend([self.pairs[x << 32 | y] for x in a for y in b])
+    def __missing__(self, key: bytes) -> int:
+        ids = memoryview(key).cast("I").tolist()
+        middle = next(i for i, id in enumerate(ids) if id >= TOP)
+        a, b = ids[:middle], [id - TOP for id in ids[middle:]]
+        groups = [(a, b)] if len(a) == 1 or len(b) == 1 else self.align(a, b)
+        name, width, texts = self.names, len(self.b_size), []
+        for xs, ys in groups:
+            if len(xs) == len(ys) == 1:
+                texts.append(f"{name[xs[0]]}|{name[ys[0]]}")
+                self.links.append(xs[0] * width + ys[0])
+            else:
+                texts.append(f"{','.join([name[x] for x in xs])}|{','.join([name[y] for y in ys])}")
+                self.links.extend([x * width + y for x in xs for y in ys])
         self[key] = number = len(self)
         self.texts.append(";".join(texts))
         self.groups.append(len(texts))
         self.first.append(len(self.links))
         return number
 
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
+    def align(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]]:
         """The smallest groups of tokens that end at the same byte in both."""
-        (a_size, b_size), a_from, b_from, b_to, a_end, b_end = self.sizes, 0, 0, 0, 0, 0
+        found, a_from, b_from, b_to, a_end, b_end = [], 0, 0, 0, 0, 0
         for a_to, token in enumerate(a, 1):
-            a_end += a_size[token]
+            a_end += self.a_size[token]
             while b_end < a_end:
-                b_end += b_size[b[b_to]]
+                b_end += self.b_size[b[b_to]]
                 b_to += 1
             if a_end == b_end:
-                yield a[a_from:a_to], b[b_from:b_to]
+                found.append((a[a_from:a_to], b[b_from:b_to]))
                 a_from, b_from = a_to, b_to
+        return found
 
 
 class Side:
     """Tokens of several texts end to end: their ids, where each begins and which begin with a space."""
 
-    def __init__(self, tokens: dict[int, bytes], found: list[list[int]]):
-        size, spaced = (np.zeros(max(tokens) + 1, np.int64) for _ in range(2))
-        for id, token in tokens.items():
-            size[id], spaced[id] = len(token), token[:1] == b" "
-        self.ids = tuple(chain.from_iterable(found))
-        ids = np.array(self.ids, np.int64)
-        self.starts = np.cumsum(size[ids]) - size[ids]
-        self.marked = np.flatnonzero(spaced[ids])
+    def __init__(self, tokens: Vocabulary, found: list[list[int]]):
+        self.ids = ids = np.fromiter(chain.from_iterable(found), np.int32)
+        sizes = tokens.size[ids]
+        self.starts = np.cumsum(sizes) - sizes
+        self.marked = np.flatnonzero(tokens.spaced[ids])
 
 
 @lru_cache(maxsize=1)
@@ -140,25 +160,27 @@ def load(a: str, b: str) -> tuple[ByteTokens, PieceTokens, Windows]:
 def _align(a_path: str, b_path: str) -> Callable:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_tokens, b_tokens, known = load(a_path, b_path)
-        for number, piece in enumerate(pieces(batches, limit=BLOCK)):
+        for number, piece in enumerate(pieces(batches, limit=PIECE)):
             if len(known) > REMEMBERED:
                 known.start_over()
             texts = [t or "" for t in piece.column("text").to_pylist()]
             a_ids, b_ids = a_tokens.encode(texts), b_tokens.encode(texts)
+            token = b_tokens.vocabulary.tokens.__getitem__
             for i, text in enumerate(texts):
-                whole = b" " + text.encode()
-                if not text or any(b"".join(map(t.tokens.__getitem__, ids[i])) != whole for t, ids in ((a_tokens, a_ids), (b_tokens, b_ids))):
+                # Byte-level tokens keep every byte; pieces may not.
+                if not text or b"".join(map(token, b_ids[i])) != b" " + text.encode():
                     a_ids[i] = b_ids[i] = []
-            a, b = Side(a_tokens.tokens, a_ids), Side(b_tokens.tokens, b_ids)
+            a, b = Side(a_tokens.vocabulary, a_ids), Side(b_tokens.vocabulary, b_ids)
 
             # Windows lie between places where both have a token that begins with a space.
             a_marks, b_marks = a.starts[a.marked], b.starts[b.marked]
             near = np.searchsorted(a_marks, b_marks).clip(max=max(len(a_marks) - 1, 0))
             shared = a_marks[near] == b_marks if len(a_marks) else np.zeros(0, bool)
             a_from, b_from = a.marked[near[shared]], b.marked[shared]
-            a_cuts, b_cuts = [*a_from.tolist(), len(a.ids)], [*b_from.tolist(), len(b.ids)]
+            a_cuts, b_cuts = ((4 * np.append(at, len(side.ids))).tolist() for at, side in ((a_from, a), (b_from, b)))
+            a_key, b_key = a.ids.astype("u4").tobytes(), (b.ids.astype(np.int64) + TOP).astype("u4").tobytes()
             cuts = zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
-            windows = np.fromiter((known[a.ids[i:j], b.ids[k:m]] for i, j, k, m in cuts), np.int64, len(a_from))
+            windows = np.fromiter([known[a_key[i:j] + b_key[k:m]] for i, j, k, m in cuts], np.int64, len(a_from))
             n_a = np.fromiter(map(len, a_ids), np.int64, len(texts))
             bounds = np.searchsorted(a_from, np.concatenate([[0], np.cumsum(n_a)]))
 
@@ -169,9 +191,11 @@ def _align(a_path: str, b_path: str) -> Callable:
             at = np.repeat(first[windows] - ends + count, count) + np.arange(count.sum())
             owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), count)
             linked = np.array(known.links)[at] if len(at) else at
-            keys, times = np.unique(owner * len(known.pairs) + linked, return_counts=True)
-            codes = np.fromiter(known.pairs, np.int64, len(known.pairs))
-            offsets = np.searchsorted(keys, np.arange(len(texts) + 1) * len(known.pairs)).astype(np.int32)
+            width = len(known.b_size)
+            every = len(known.a_size) * width
+            keys, times = np.unique(owner * every + linked, return_counts=True)
+            offsets = np.searchsorted(keys, np.arange(len(texts) + 1) * every).astype(np.int32)
+            codes = keys % every
             found = [known.texts[w] for w in windows.tolist()]
             groups = np.concatenate([[0], np.cumsum(np.array(known.groups)[windows])]) if len(windows) else np.zeros(1, np.int64)
             links = np.concatenate([[0], ends])
@@ -182,8 +206,8 @@ def _align(a_path: str, b_path: str) -> Callable:
                 "n_groups": groups[bounds[1:]] - groups[bounds[:-1]],
                 "n_links": links[bounds[1:]] - links[bounds[:-1]],
                 "groups": [";".join(found[i:j]) for i, j in zip(bounds.tolist(), bounds[1:].tolist())],
-                "block": np.full(len(texts), (piece.column("part")[0].as_py() << 33) + number),
-                "pairs": pa.ListArray.from_arrays(offsets, codes[keys % len(known.pairs)] if len(keys) else keys),
+                "block": np.full(len(texts), (piece.column("part")[0].as_py() << 33) + number // PIECES),
+                "pairs": pa.ListArray.from_arrays(offsets, codes // width << 32 | codes % width),
                 "times": pa.ListArray.from_arrays(offsets, times.astype(np.int64)),
             })
 

@@ -30,11 +30,17 @@ WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # Bytes of text that share one list of words.
 BLOCK = 8 << 20
 # Words whose ids a task remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Columns of what is shuffled: lists of words or ids with a negative place, then texts.
 ROWS = "block long, seen long, place int, doc_id long, body binary, counts binary"
 
 
+def expand(parts: Iterable[bytes | None], kind: str = "<u4") -> list[np.ndarray]:
+    """Numbers of packed columns; nothing stands for none."""
+    open_up = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(open_up(p) if p else b"", kind) for p in parts]
+
+
 class Numbers(dict):
     """Numbers things in the order they are first asked for."""
 
@@ -51,6 +57,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    shrink = zstandard.ZstdCompressor(level=1).compress
+    rows = [(*row[:-2], *(part and shrink(part) for part in row[-2:])) for row in rows]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
     names = [part.split()[0] for part in ROWS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -61,7 +69,6 @@ def _cut(lists: int, texts: bool) -> Callable:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = regex.compile(WORD).findall
-        shrink = zstandard.ZstdCompressor(level=1).compress
         for number, piece in enumerate(pieces(batches, limit=BLOCK)):
             block = (piece.column("part")[0].as_py() << 33) + number
             numbers = Numbers()
@@ -75,7 +82,7 @@ def _cut(lists: int, texts: bool) -> Callable:
                 place[order] = np.arange(len(words))
                 ids = piece.column("doc_id").to_pylist()
                 yield _packed([
-                    (block, seen, at, doc, shrink(place[np.frombuffer(own, "u4")].tobytes()), None)
+                    (block, seen, at, doc, place[np.frombuffer(own, "u4")].tobytes(), None)
                     for at, (doc, own) in enumerate(zip(ids, found))
                 ])
             elif words:
@@ -100,10 +107,11 @@ def _encode(ranks: str) -> Callable:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                ends = np.cumsum(np.frombuffer(row["counts"], "<u4"), dtype=np.int64).tolist()
+                (body,), (sizes,) = expand([row["body"]], "u1"), expand([row["counts"]])
+                body, ends = body.tobytes(), np.cumsum(sizes, dtype=np.int64).tolist()
                 ids, counts = array("I"), array("I")
                 for begin, end in zip([0, *ends], ends):
-                    word = row["body"][begin:end]
+                    word = body[begin:end]
                     own = known.get(word)
                     if own is None:
                         own = known[word] = array("I", ids_of(word.decode()))
@@ -120,17 +128,15 @@ def _encode(ranks: str) -> Callable:
 
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words where its texts have those words."""
-    expand = zstandard.ZstdDecompressor().decompress
     for block in runs(batches, "block"):
         lists, texts = block.filter(pc.less(block["place"], 0)), block.filter(pc.greater_equal(block["place"], 0))
         if pc.count_distinct(block["seen"]).as_py() > 1 or not len(texts):
             raise RuntimeError("the texts differed between two readings; store them before they are encoded")
-        ids = np.frombuffer(b"".join(lists["body"].to_pylist()), "<u4").astype(np.int32)
-        counts = np.frombuffer(b"".join(lists["counts"].to_pylist()), "<u4").astype(np.int64)
+        ids, counts = (np.concatenate([np.zeros(0, "<u4"), *expand(lists[c].to_pylist())]) for c in ("body", "counts"))
+        ids, counts = ids.astype(np.int32), counts.astype(np.int64)
         starts = np.cumsum(counts) - counts
         found = []
-        for body in texts["body"].to_pylist():
-            words = np.frombuffer(expand(body), "<u4")
+        for words in expand(texts["body"].to_pylist()):
             sizes = counts[words]
             ends = np.cumsum(sizes)
             found.append(ids[np.repeat(starts[words] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])

@@ -20,7 +20,7 @@ def plain(rows):
     """``doc_id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum`` of every row, token by token."""
     a_side, b_side = Tokenizer.from_file(A), sentencepiece.SentencePieceProcessor(model_file=B)
     a_side.encode_special_tokens = True
-    tokens = ByteTokens(A).tokens
+    tokens = ByteTokens(A).vocabulary.tokens
     documents, counts = [], Counter()
     for doc, text in rows:
         whole = b" " + (text or "").encode()
@@ -59,7 +59,7 @@ def test_groups_and_counts_are_those_of_a_plain_reading(spark):
     # Made up for the test: scripts, white space, marks that one tokenizer changes, and a special token's string.
     texts = [
         None, "", " ", "the film  was\n\nrather  long ", "Éclair 夜の駅 👩‍🚀 ½", "a▁b", "<|endoftext|> <s> x", "unbelievably-long_words",
-        "the the the film", "\ta\x00b", "x" + " " * 50 + "y", "don't WE'LL",
+        "the the the film", "\ta\x00b", "x" + " " * 50 + "y", "x" + " " * 2000 + "\n y", "don't WE'LL",
     ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "the film")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, pairs string").repartition(3)
