@@ -67,7 +67,7 @@ class LanguageGuesser:
         language that comes first among the samples.
         """
         body = letters_only(text or "").encode()
-        if not body.strip() or not self.compressors:
+        if not any(map(str.isalpha, text or "")) or not self.compressors:
             return UNKNOWN, 0.0
         parts = [body[i : i + self.part] for i in range(0, len(body), self.part)]
         sizes = {lang: sum(len(c.compress(p)) for p in parts) for lang, c in self.compressors.items()}

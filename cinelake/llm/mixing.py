@@ -110,9 +110,9 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> Dat
     A document taken in part at last is cut after that many words, which are then
     joined by single spaces. ``key`` names a column of both that is unique and never null.
     """
-    plan = mix.select(key, F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("due"))
-    rows = docs.join(plan, key)
-    left = (F.col("_taken") - F.col("pos") * F.col("_size")).cast("int")
+    plan = mix.select(F.col(key).alias("_key"), "size", "taken", F.posexplode("due").alias("turn", "at"))
+    rows = docs.join(plan.select("_key", F.struct("size", "taken", "turn", "at").alias("_mix")), F.col(key) == F.col("_key"))
+    left = (F.col("_mix.taken") - F.col("_mix.turn") * F.col("_mix.size")).cast("int")
     words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
-    cut = F.when(left < F.col("_size"), F.array_join(F.slice(words, F.lit(1), left), " ")).otherwise(F.col("text"))
-    return range_sorted(rows.withColumn("text", cut), "col", key).select(docs.columns)
+    cut = F.when(left < F.col("_mix.size"), F.array_join(F.slice(words, F.lit(1), left), " ")).otherwise(F.col("text"))
+    return range_sorted(rows.withColumn("text", cut), "_mix.at", key).select(*[F.col(f"`{c}`") for c in docs.columns])

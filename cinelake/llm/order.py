@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cinelake.session import materialize
@@ -23,6 +24,22 @@ def stored_order(rows: DataFrame) -> DataFrame:
     return range_sorted(placed, "_digits", "_file", "_row").select(rows.columns)
 
 
+def with_row_key(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a unique number in the column ``name``, as ids may repeat or be null.
+
+    Rows read straight from Parquet files are known by their file and their place in it, so no copy
+    of them is stored. Others are stored first: a task run again could number them anew.
+    """
+    try:
+        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return materialize(rows.sparkSession, rows.withColumn(name, F.monotonically_increasing_id()), "rows")
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    # One row for each file, however many rows those hold.
+    placed = placed.join(F.broadcast(files), "_file")
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns], (F.shiftleft("_number", 40) + F.col("_row")).alias(name))
+
+
 def running_totals(rows: DataFrame, order: list[str], value: str) -> DataFrame:
     """Adds ``place`` (0 for the first row in ``order``), ``before`` (the sum of ``value``
     over all earlier rows) and the overall ``rows_total`` and ``value_total``.

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from cinelake.llm.words import pieces
 
 # Pieces that wait for a place at the same time; more of them leave smaller gaps.
-WAITING = 2048
+WAITING = 512
 # Words whose ids a task remembers.
 REMEMBERED = 300_000
 # These are white space to str.split but not to tokenizers; a text with one is not split into words.

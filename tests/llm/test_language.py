@@ -26,3 +26,9 @@ def test_odd_rows(spark):
     assert found == {1: ("en", True, True), 2: ("de", True, True), 3: none, 4: none, 5: none, 6: ("en", True, True)}
     assert {r.lang_pred for r in detect_language(docs, {}).collect()} == {UNKNOWN}
     assert detect_language(docs.limit(0), sample_texts(docs.limit(0), F.lit(True))).count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    samples = {"en": "the film was long " * 50, "fr": "le film durait longtemps " * 50}
+    docs = spark.createDataFrame([("½ ②",), ("Ⅷ_ 12",), ("the film ½",)], "text string")
+    assert [r.lang_pred for r in detect_language(docs.coalesce(1), samples).collect()] == ["und", "und", "en"]
