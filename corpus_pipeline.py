@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before
-it kept. All but the last return the columns of ``documents``.
+it kept. All but the last return the columns of ``documents``. Null, empty and blank texts go
+with the texts of no known language, and no later stage drops a row for its null id. A stage over an
+empty table returns one.
 """
 
 from __future__ import annotations
@@ -15,17 +17,13 @@ from cinelake.llm.copies import find_copies
 from cinelake.llm.jaccard import similar_texts
 from cinelake.llm.language import detect_language, sample_texts
 from cinelake.llm.mixing import mix_sources, mixed_documents
-from cinelake.llm.order import stored_order
+from cinelake.llm.order import stored_order, with_row_key
 from cinelake.llm.packing import pack_texts
-from cinelake.session import checkpoint_dir, materialize
+from cinelake.session import checkpoint_dir
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, as doc_ids may repeat or be null.
-
-    The rows are stored with it, so that a task run again cannot hand out other keys.
-    """
-    return materialize(docs.sparkSession, docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+# Column that numbers rows within a stage.
+ROW = "_row_of_stage"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,25 +34,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the largest doc_id."""
-    rows = with_row_key(docs)
-    found = find_copies(rows.select(F.struct("doc_id", "row_key").alias("doc_id"), "text"))
-    return rows.join(found.where("kept").select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows = with_row_key(docs, ROW)
+    found = find_copies(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text"))
+    return rows.join(found.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares four fifths of its five-word shingles, the one with the smallest doc_id."""
-    rows = with_row_key(docs)
-    groups = similar_texts(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=5, share=(4, 5))
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    rows = with_row_key(docs, ROW)
+    groups = similar_texts(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=5, share=(4, 5))
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = groups.groupBy("component_id").agg(first.alias(ROW)).select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out so that sources meet their weights."""
-    rows = with_row_key(docs)
-    mixed = mixed_documents(rows, mix_sources(rows, key="row_key"), key="row_key")
+    rows = with_row_key(docs, ROW)
+    mixed = mixed_documents(rows, mix_sources(rows, key=ROW), key=ROW)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
