@@ -51,3 +51,17 @@ def test_sequences_are_numbered_in_training_order(spark, scratch_dir):
 def test_mix_is_sorted_by_time(spark, data_root):
     first = [r.due[0] if r.due else 2.0 for r in source_mix(spark, f"{data_root}/sf0.001").collect()]
     assert len(set(first)) > 100 and first == sorted(first)
+
+
+def test_stored_tables_keep_clashing_columns_and_odd_rows(spark, scratch_dir):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text + " more"), (None, "quite another text"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, "one", t, 7, 8, 9) for i, t in rows], "doc_id long, source string, text string, pos int, col int, row_key int")
+    docs.withColumn("n_chars", F.length("text").cast("long")).repartition(3).write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    for number, stage in enumerate((corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_by_source)):
+        assert stage(spark, docs.limit(0), "").count() == 0
+        stage(spark, docs, "").write.parquet(f"{scratch_dir}/{number}")
+        docs = spark.read.parquet(f"{scratch_dir}/{number}")
+        assert {(r.pos, r.col, r.row_key) for r in docs.collect()} == {(7, 8, 9)}
+    assert sorted(str(r.doc_id) for r in docs.collect()) == ["1", "None"]
