@@ -8,9 +8,7 @@ is made up for by the next one, which applies the same files to the same effect.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.functions.text import RFC4180
 from cinelake.operators.film_versions import VERSION, film_versions
@@ -47,14 +45,7 @@ def apply_film_lines(spark: SparkSession, store_root: str, database: str, table:
     rows = rows.withColumnRenamed("file_modified", "valid_from").select(*VERSION)
     if catalog.table_exists(spark, database, table):
         rows = rows.unionByName(catalog.read_table(spark, database, table).select(*VERSION))
-    _replace(spark, film_versions(rows), database, table, folder)
-    _replace(spark, delivered if applied is None else delivered.unionByName(applied), database, files, folder)
+    catalog.replace_table(spark, film_versions(rows), database, table, folder, f"film history: {table}")
+    every = delivered if applied is None else delivered.unionByName(applied)
+    catalog.replace_table(spark, every, database, files, folder, f"film history: {files}")
     return catalog.read_table(spark, database, table)
-
-
-def _replace(spark: SparkSession, rows: DataFrame, database: str, table: str, folder: str) -> None:
-    """Write ``rows`` to a new folder, then let ``table`` stand for it."""
-    location = f"{folder}/{table}/v-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(location)
-    if not catalog.create_table_at(spark, database, table, location, definition=f"film history: {table}"):
-        catalog.switch_location(spark, database, table, location)

@@ -163,3 +163,16 @@ RATING_FILE_SUMMARY_SQL = (
     f"AND rated_at IS NOT NULL AS ok FROM ({_ratings()})) r "
     "JOIN rating_lines l ON r.file_name = l.file_name AND r.line_no = l.line_no GROUP BY r.file_name"
 )
+
+# Each report line's rating files, and its average without the file.
+REPORT_LINE_SOURCES_SQL = f"""
+WITH pairs AS (
+  SELECT replace(title, '"', '') AS title, r.file_name, rating
+  FROM ({_movies()}) f JOIN ({_ratings()}) r USING (movie_id) WHERE regexp_matches(genres, 'Sci-Fi')
+), sums AS (
+  SELECT title, file_name, count(*) AS pairs, coalesce(sum(rating), 0) AS stars, count(rating) AS rated FROM pairs GROUP BY ALL
+)
+SELECT title, file_name, pairs,
+  (sum(stars) OVER t - stars) / nullif(sum(rated) OVER t - rated, 0)::DOUBLE AS avrating_without
+FROM sums WINDOW t AS (PARTITION BY title)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cinelake.functions.text import HIVE, IDENTIFIER, ident, literal
 from cinelake.sources.layouts import Layout
 from cinelake.sources.parse import FIELDS, fields_sql, typed_values_sql
-from cinelake.sources.text_files import TEXT_OPTIONS, WHOLE_LINE_OPTIONS
+from cinelake.sources.text_files import BLANK, TEXT_OPTIONS, WHOLE_LINE_OPTIONS
 
 # Table property that says how an object was made, so that another job never takes it for its own.
 DEFINITION = "cinelake.definition"
@@ -93,23 +93,28 @@ def register_text_table(
     read. Returns True when anything was created.
     """
     created = False
-    raw = f"{name}_lines"
+    # Blank lines come from a table of their own where the reader that skips headers drops them.
+    raw = {f"{name}_lines": ("csv", WHOLE_LINE_OPTIONS), f"{name}_blank_lines": ("text", TEXT_OPTIONS)}
+    if not skip_header:
+        raw = {f"{name}_lines": ("text", TEXT_OPTIONS)}
     definition = text_definition(folder, layout, skip_header, dialect, varchar)
-    for existing in (raw, name):
+    for existing in (*raw, name):
         require_definition(spark, database, existing, definition)
     properties = f"TBLPROPERTIES ({literal(DEFINITION)} = {literal(definition)})"
-    if not table_exists(spark, database, raw):
-        options = dict(WHOLE_LINE_OPTIONS if skip_header else TEXT_OPTIONS)
-        options["path"] = folder
-        fmt = "csv" if skip_header else "text"
-        opts = ", ".join(f"{ident(k)} {literal(v)}" for k, v in options.items())
-        schema = "(line STRING)" if skip_header else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified(database, raw)} {schema} USING {fmt} OPTIONS ({opts}) {properties}"
-        )
-        created = True
+    for table, (fmt, options) in raw.items():
+        if not table_exists(spark, database, table):
+            opts = ", ".join(f"{ident(k)} {literal(v)}" for k, v in {**options, "path": folder}.items())
+            schema = "(line STRING)" if fmt == "csv" else ""
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} {schema} USING {fmt} OPTIONS ({opts}) {properties}"
+            )
+            created = True
     if not table_exists(spark, database, name):
-        cut = fields_sql(layout, dialect, line="value" if not skip_header else "line")
+        parts = [
+            f"SELECT {'line' if fmt == 'csv' else 'value AS line'}, _metadata.file_path AS source_file FROM {qualified(database, table)}"
+            + (f" WHERE {BLANK}" if skip_header and fmt == "text" else "")
+            for table, (fmt, _) in raw.items()
+        ]
         values = ", ".join(
             f"{literal(column)}, {expr}" for column, expr in typed_values_sql(layout, dialect, varchar)
         )
@@ -118,11 +123,11 @@ def register_text_table(
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} {properties} AS "
             f"SELECT inline(array(named_struct({values}))), source_file FROM "
-            f"(SELECT {cut} AS {FIELDS}, _metadata.file_path AS source_file "
-            f"FROM {qualified(database, raw)})"
+            f"(SELECT {fields_sql(layout, dialect)} AS {FIELDS}, source_file FROM ({' UNION ALL '.join(parts)}))"
         )
         created = True
-    refresh(spark, database, raw)
+    for table in raw:
+        refresh(spark, database, table)
     return created
 
 
@@ -171,6 +176,19 @@ def switch_location(spark: SparkSession, database: str, table: str, location: st
     refresh(spark, database, table)
 
 
+def replace_table(
+    spark: SparkSession, rows: DataFrame, database: str, table: str, folder: str, definition: str = ""
+) -> None:
+    """Write ``rows`` to a new folder under ``folder``, then let ``database.table`` stand for it.
+
+    ``rows`` may be read from the table itself. A run that stops leaves the old version in force.
+    """
+    location = f"{folder.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(location)
+    if not create_table_at(spark, database, table, location, definition=definition):
+        switch_location(spark, database, table, location)
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Drop a table or view if present; files of external tables are kept."""
     if not table_exists(spark, database, table):

@@ -1,20 +1,15 @@
-"""Delivered text files as a stream of lines, and line numbers for a micro-batch.
+"""Delivered text files as a stream of lines.
 
 Files are read by the plain text source, split like any large file, so one
 huge delivery is spread over many tasks. The file source records which files
 it took in the query's checkpoint, so a restarted query neither loses nor
-repeats a file.
-
-Line numbers are not part of a text split. :func:`number_lines` restores them
-for one micro-batch: inside a task the lines of a split come in file order,
-so a row's position within its split plus the number of lines in the earlier
-splits of the same file is its line number. The per-split counts are a small
-table (one row per split), so no file is ever gathered into one task.
+repeats a file. :func:`cinelake.sources.text_files.number_lines` restores the
+line numbers of a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinelake.sinks.files import qualify
 
@@ -45,24 +40,3 @@ def landed_text(
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
-
-
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Add ``line_no`` (1-based within each file) to one micro-batch of :func:`landed_text`."""
-    tagged = batch.withColumn("_row", F.monotonically_increasing_id())
-    split_key = ["file_name", "block_start"]
-    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = (
-        tagged.groupBy(*split_key)
-        .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
-        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-        .select(*split_key, "_first", "_before")
-    )
-    return tagged.join(splits, split_key).select(
-        "file_name",
-        "file_modified",
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "line",
-    )

@@ -119,7 +119,7 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
 def test_line_numbers_across_many_splits(spark, scratch_dir):
     from pyspark.sql import functions as F
 
-    from cinelake.streaming.files import number_lines
+    from cinelake.sources.text_files import number_lines
 
     lines = [f"{i},line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
     write_file(os.path.join(scratch_dir, "big", "a.csv"), "\n".join(lines) + "\n")
