@@ -28,9 +28,11 @@ from cinelake.llm.words import pieces
 # How the vocabulary's training text was cut into words; no token spans two of them.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text that share one list of words.
-BLOCK = 8 << 20
+BLOCK = 6 << 20
+# Texts that are decoded at a time.
+TEXTS = 256
 # Words whose ids a task remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 # Columns of what is shuffled: lists of words or ids with a negative place, then texts.
 ROWS = "block long, seen long, place int, doc_id long, body binary, counts binary"
 
@@ -173,7 +175,8 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
         for token, id in known.items():
             table[id] = token
         tokens = pa.array(table, pa.binary())
-        for batch in batches:
+        # Texts are long beside their number, so few are decoded at a time.
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             ids = batch.column("ids")
             parts = tokens.take(ids.flatten())
             if parts.null_count:
