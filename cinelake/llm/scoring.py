@@ -1,226 +1,407 @@
-"""Score texts with a compressor's language model: logistic mixing of hashed-context bit predictors.
-
-Each byte is spelled in bits of a prefix code. For every bit, several contexts (the
-last two bytes, the last four, and the word so far) look up how often the bit was 1
-after them in the training texts. A gated set of
-weights mixes these predictions, and a last table refines the result by what
-came true for similar ones. The sum over all bits is the length to which the text
-could be compressed.
+"""Score texts with a compressor's language model: online logistic mixing of hashed-context bit predictors.
+
+Every word is spelled in bits: five for the size of its frequency rank, then the rank itself.
+Words that training holds once or never are spelled byte by byte. For each bit, three predictors look up how often
+it was 1 in training: after nothing, after the last word, and after the last two (in a byte: after the
+last one, two and three bytes). Gated weights mix their opinions, and a refinement corrects the
+result by what came true. Both start from what all training texts taught and go on learning inside each text.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cinelake.llm.copies import add_up
 from cinelake.llm.grouped import counter_rows, sum_counters
-from cinelake.llm.words import BYTE_CODES, LOWER, WHITE, find_words, mix, pieces, text_bytes
+from cinelake.llm.words import LOWER, Words, find_words, mix, pieces
 from cinelake.session import materialize
 
-CONTEXTS = 3
-# Steps of mixed opinion, from -8 to 8, that are refined apart.
-STEPS = 129
-# Counters of each context; the tables have this size for any corpus.
-SLOTS = 1 << 20
-# Bytes of text worked on at once.
-PIECE = 1 << 16
-# No UTF-8 text has this byte, so it can mark the end.
-END = 0xFF
 END_WORD = np.uint64(0x5EED)
-# By byte: its lower case, and whether it ends a word. By place in a word, up to a repeat after 64: a factor of the word's hash.
-SMALL = LOWER.astype(np.uint8)
-GAP = WHITE | np.isin(np.arange(256), [0, END])
-PLACE_CODES = mix(np.arange(64)) | np.uint64(1)
-# Words whose counts every task holds; the others are joined.
+# Words that are spelled by rank and whose counts every task holds; the others are spelled in bytes, their counts joined.
 FREQUENT = 1 << 19
+RANK_BITS = 20
+SIZE_BITS = 5
+# The size that announces a word spelled in bytes.
+SPELLED = 31
+# Slots of the predictors: every bit of a rank, then bytes after one byte, then bytes after more.
+NODES = (1 << RANK_BITS) + (1 << SIZE_BITS)
+BYTES_AT = NODES
+LONGER_AT = BYTES_AT + (1 << 16)
+LONGER = 1 << 18
+WORDS_AT = LONGER_AT + LONGER
+# Slots after words come in parts of this size; their number grows with the training words up to the most a task can hold.
+PART = 1 << 16
+MOST_PARTS = 256
+# Bytes of text worked on at once, and the units of one text.
+PIECE = 1 << 19
+TURN = 1 << 17
+# Bits of a text between two corrections of its weights.
+STRIDE = 512
+# Opinions from -8 to 8 that are corrected apart, and how fast the mixer follows its errors.
+STEPS = 33
+WEIGHT_RATE = 0.002
+REFINE_RATE = 0.02
+GATES = 16
+LOGS = np.log(np.arange(1 << 16) + 0.4).astype(np.float32)
+SURE = np.digitize(np.arange(1 << 16), [1, 3, 12]).astype(np.uint8)
+
+
+class Units(NamedTuple):
+    """Numbers to be spelled in bits, in text order: the size of a rank, a rank, or a byte.
+
+    ``base`` is the first predictor's slot, ``start, mask`` and ``seeds`` give those of the others.
+    ``key`` names a word's unit with the two words before it, and is 0 for a byte.
+    """
+
+    value: np.ndarray
+    length: np.ndarray
+    base: np.ndarray
+    start: np.ndarray
+    mask: np.ndarray
+    seeds: tuple[np.ndarray, np.ndarray]
+    key: np.ndarray
 
+    def take(self, at: np.ndarray) -> Units:
+        return Units(*[tuple(s[at] for s in c) if isinstance(c, tuple) else c[at] for c in self])
 
-class Spelling(NamedTuple):
-    """A prefix code: byte ``b`` takes ``length[b]`` bits, at ``offset[b]`` on in ``bits`` and ``nodes``."""
 
-    length: np.ndarray
-    offset: np.ndarray
-    bits: np.ndarray
-    nodes: np.ndarray
+def rank_size(ranks: np.ndarray) -> np.ndarray:
+    """How many bits follow the first one of each rank; ``SPELLED`` for rank 0."""
+    return np.where(ranks > 0, np.frexp(ranks.astype(np.float64))[1] - 1, SPELLED)
 
-    @classmethod
-    def build(cls, counts: np.ndarray) -> Spelling:
-        """Huffman's code for 256 byte counts, so that frequent bytes need few predictions."""
-        heap = [(int(count) + 1, byte, [byte]) for byte, count in enumerate(counts)]
-        codes: list[list[int]] = [[] for _ in range(256)]
-        heapq.heapify(heap)
-        while len(heap) > 1:
-            (low, _, left), (high, tie, right) = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, side in enumerate((left, right)):
-                for byte in side:
-                    codes[byte].insert(0, bit)
-            heapq.heappush(heap, (low + high, tie, left + right))
-        length = np.array([len(c) for c in codes])
-        nodes = [hash(tuple([1, *code[:i]])) % 2**63 for code in codes for i in range(len(code))]
-        return cls(length, np.cumsum(length) - length, np.concatenate(codes).astype(np.int8), mix(np.array(nodes)).astype(np.uint32))
-
-
-class Bits(NamedTuple):
-    """All bits of some texts: value, slot by context, last byte, and how many each text has."""
 
-    value: np.ndarray
-    slots: list[np.ndarray]
-    last: np.ndarray
-    first: np.ndarray
-
-
-def spell(texts: pa.Array, code: Spelling) -> Bits:
-    """The bits of every text and its end, each with the slots of its contexts. Texts do not see each other."""
-    body, bounds = text_bytes(texts)
-    sizes = np.diff(bounds)
-    # Four empty bytes before each text, the end mark after it.
-    begins = bounds[:-1] + 5 * np.arange(len(sizes)) + 4
-    line = np.zeros(len(body) + 5 * len(sizes), np.uint8)
-    scored = np.ones(len(line), bool)
-    for back in range(1, 5):
-        scored[begins - back] = False
-    at = np.flatnonzero(scored)
-    scored[begins + sizes] = False
-    line[scored] = SMALL.take(body)
-    line[begins + sizes] = END
-    back = [line[at - k].astype(np.uint64) << np.uint64(8 * k - 8) for k in range(1, 5)]
-    two = back[0] | back[1]
-    # Hash of the word up to each place.
-    row = np.arange(len(line))
-    gap = GAP.take(line)
-    start = np.maximum.accumulate(np.where(gap, row + 1, 0))
-    sums = np.cumsum(np.where(gap, np.uint64(0), BYTE_CODES.take(line) * PLACE_CODES.take((row - start) & 63)))
-    sums = np.concatenate([[np.uint64(0)], sums])
-    contexts = [two, two | back[2] | back[3], sums[at] - sums[start[at - 1]]]
-    symbols = line[at]
-    lengths = code.length[symbols]
-    of = np.repeat(np.arange(len(at)), lengths)
-    ends = np.cumsum(lengths)
-    which = np.arange(len(of)) + (code.offset[symbols] - ends + lengths).take(of)
-    nodes = code.nodes.take(which)
-    slots = []
-    for i, context in enumerate(contexts):
-        slot = mix(context + np.uint64(i << 56)).astype(np.uint32).take(of)
-        slot += nodes
-        slot >>= np.uint32(12)
-        slots.append(slot.astype(np.intp))
-    texts_end = np.concatenate([[0], ends[np.searchsorted(at, begins + sizes)]])
-    return Bits(code.bits.take(which), slots, line[at - 1].take(of), texts_end)
-
-
-def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """A predictor's opinion, near 0 when it has seen little; in sixteenths."""
-    return np.clip(np.round(16 * np.log((ones + 0.4) / (zeros + 0.4))), -127, 127).astype(np.int8)
-
-
-# How sure an opinion is, from 0 to 3, by its byte.
-SURE = np.minimum(np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(np.int16)) // 16, 3).astype(np.uint8)
-
-
-class Mixer:
-    """Gated weights over the contexts' opinions, then a refinement by last byte and mixed opinion."""
-
-    def __init__(self):
-        self.weights = np.full((16, CONTEXTS), 0.4, np.float32)
-        self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (256, 1))
-
-    @staticmethod
-    def gate(opinions: list[np.ndarray]) -> np.ndarray:
-        """Which weights to use: how sure the longer byte context and the word context are."""
-        longer, word = (o.view(np.uint8) for o in opinions[-2:])
-        return (4 * SURE).take(longer) + SURE.take(word)
-
-    def place(self, opinions: list[np.ndarray], last: np.ndarray) -> np.ndarray:
-        """Where in the refinement each bit stands."""
-        gate = self.gate(opinions)
-        scale = self.weights * np.float32((STEPS - 1) / 16 / 16)
-        total = np.full(len(gate), (STEPS - 1) / 2 + 0.5, np.float32)
-        for i, opinion in enumerate(opinions):
-            total += np.ascontiguousarray(scale[:, i]).take(gate) * opinion
-        return np.clip(total, 0, STEPS - 1).astype(np.int32) + last * np.int32(STEPS)
-
-    def learn(self, opinions: list[np.ndarray], bits: np.ndarray, last: np.ndarray, batch: int = 2048) -> None:
-        """One pass over the bits in order, the weights following the errors; then the refinement."""
-        inputs = np.stack(opinions, axis=1).astype(np.float32) / 16
-        gate = self.gate(opinions)
-        for begin in range(0, len(bits), batch):
-            part = slice(begin, begin + batch)
-            x, g = inputs[part], gate[part]
-            error = bits[part] - 1 / (1 + np.exp(-(self.weights[g] * x).sum(axis=1)))
-            step = np.stack([np.bincount(g, error * column, minlength=16) for column in x.T], axis=1)
-            rate = 0.02 / (1 + begin / len(bits) * 9)
-            self.weights += (rate * step / np.sqrt(1 + np.bincount(g, minlength=16))[:, None]).astype(np.float32)
-        place = self.place(opinions, last)
-        seen, ones = (np.bincount(place, w, minlength=256 * STEPS).reshape(256, STEPS) for w in (None, bits))
-        self.refined = (ones + 20 * self.refined) / (seen + 20)
-
-    def costs(self) -> np.ndarray:
-        """Bits that a 0 and a 1 take at each place."""
-        return -np.log2(np.stack([1 - self.refined, self.refined])).astype(np.float32).ravel()
+def word_units(keys: np.ndarray, parts: int) -> Units:
+    """The units that ``keys`` name: two earlier words' ranks, then a rank or, from the top down, its size."""
+    low = (1 << RANK_BITS) - 1
+    last, what = (keys >> RANK_BITS) & low, keys & low
+    sizes = what > low - (1 << SIZE_BITS)
+    bits = np.where(sizes, SIZE_BITS, rank_size(what))
+    value = np.where(sizes, low - what, what - (1 << np.minimum(bits, RANK_BITS)))
+    base = np.where(sizes, 1 << RANK_BITS, 1 << np.minimum(bits, RANK_BITS))
+    one = mix(last << 6 | np.where(sizes, SPELLED, bits))
+    two = mix(one + (keys >> 2 * RANK_BITS).astype(np.uint64))
+    start = WORDS_AT + (one % np.uint64(parts)).astype(np.int64) * PART
+    return Units(value, bits, base, start, np.full(len(keys), PART - 1), (one, two), keys)
+
+
+def find_units(words: Words, ranks: np.ndarray, first: np.ndarray, parts: int) -> tuple[Units, np.ndarray]:
+    """The units of some texts, and where each text's begin.
+
+    ``ranks`` has one number for every word and every text's end; those of text ``t`` begin at ``first[t]``.
+    """
+    end = first[1:] - 1
+    of_word = np.delete(np.arange(len(ranks)), end)
+    size = np.zeros(len(ranks), np.int64)
+    size[of_word] = words.ends - words.starts
+    begin = np.zeros(len(ranks), np.int64)
+    begin[of_word] = words.starts
+    # A text begins as if after two others' ends.
+    before = [np.roll(ranks, k) for k in (1, 2)]
+    for k, earlier in enumerate(before):
+        for skip in range(k + 1):
+            at = first[:-1] + skip
+            earlier[at[at < first[1:]]] = ranks[end[at < first[1:]]]
+    context = before[1] << 2 * RANK_BITS | before[0] << RANK_BITS
+    count = np.where(ranks > 0, 2, size + 2)
+    ends = np.cumsum(count)
+    token = np.repeat(np.arange(len(ranks)), count)
+    place = np.arange(ends[-1]) - np.repeat(ends - count, count)
+    what = np.where(place == 0, (1 << RANK_BITS) - 1 - rank_size(ranks)[token], ranks[token])
+    spelled = (place > 0) & (ranks[token] == 0)
+    units = word_units(np.where(spelled, 1, context[token] | what), parts)
+    at = np.flatnonzero(spelled)
+    if len(at):
+        letter = place[at] - 1
+        own, length = begin[token[at]], size[token[at]]
+        body = np.append(LOWER[words.body], 32)
+
+        def back(k: int) -> np.ndarray:
+            return np.where(letter >= k, body[np.clip(own + letter - k, 0, len(body) - 1)], 32)
+
+        units.value[at] = np.where(letter < length, body[np.minimum(own + letter, len(body) - 1)], 32)
+        units.length[at], units.start[at], units.mask[at], units.key[at] = 8, LONGER_AT, LONGER - 1, 0
+        units.base[at] = BYTES_AT + 256 * back(1)
+        two = back(1) | back(2) << 8
+        units.seeds[0][at], units.seeds[1][at] = mix(two), mix(two | back(3) << 16 | 1 << 24)
+    return units, np.concatenate([[0], ends])[first]
+
+
+def find_bits(units: Units) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Every bit's value, its slots by predictor, and where each unit's bits begin."""
+    ends = np.cumsum(units.length)
+    of = np.repeat(np.arange(len(ends)), units.length)
+    left = (ends - 1).take(of)
+    left -= np.arange(len(of))
+    # A leading 1 tells beginnings of different lengths apart.
+    node = (units.value | 1 << units.length).take(of) >> left
+    bits = node & 1
+    node >>= 1
+    spread = node.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    start, mask = units.start.take(of), units.mask.take(of)
+    slots = [units.base.take(of) + node]
+    for seed in units.seeds:
+        slot = seed.take(of)
+        slot += spread
+        slot *= np.uint64(0xBF58476D1CE4E5B9)
+        slot >>= np.uint64(40)
+        slots.append((slot.view(np.int64) & mask) + start)
+    return bits, slots, np.concatenate([[0], ends])
+
+
+def small_counts(counts: np.ndarray) -> np.ndarray:
+    """Pairs of counts as one number each: 16 bits for the zeros, 16 above for the ones. Larger pairs are scaled down."""
+    scale = np.maximum(counts.max(axis=1, initial=0) / 65_000, 1)
+    return np.ceil(counts / scale[:, None]).astype("<u2").view("<u4").ravel()
+
+
+class Vocabulary(NamedTuple):
+    """Frequent words by hash, in order, with their counts and ranks (1 for the most frequent)."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    ranks: np.ndarray
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and count of each word; 0 for others."""
+        if not len(self.words):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
+        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        known = self.words[at] == codes
+        return np.where(known, self.ranks[at], 0), np.where(known, self.counts[at], 0)
+
+
+def read_files(files: tuple[str, ...]) -> pa.Table:
+    """Parquet files of the shared folder, read inside a task."""
+    return pa.concat_tables([pq.read_table(path, filesystem=system) for system, path in map(FileSystem.from_uri, files)])
+
+
+@lru_cache(maxsize=1)
+def read_vocabulary(files: tuple[str, ...]) -> Vocabulary:
+    rows = read_files(files)
+    words, counts = rows["word"].to_numpy(), rows["n"].to_numpy()
+    order = np.argsort(words)
+    words, counts = words[order], counts[order]
+    ranks = np.empty(len(words), np.int64)
+    ranks[np.lexsort((words, -counts))] = np.arange(1, len(words) + 1)
+    return Vocabulary(words, counts, ranks)
+
+
+@lru_cache(maxsize=1)
+def read_predictors(vocabulary: tuple[str, ...], files: tuple[str, ...], parts: int) -> np.ndarray:
+    """Counts of 0 and 1 in every slot but those of bytes."""
+    table = np.zeros(WORDS_AT + parts * PART, np.uint32)
+    words = read_vocabulary(vocabulary)
+    alone = np.zeros((NODES, 2))
+    for begin in range(0, len(words.ranks), PART):
+        ranks, counts = words.ranks[begin : begin + PART], words.counts[begin : begin + PART]
+        keys = np.concatenate([ranks, (1 << RANK_BITS) - 1 - rank_size(ranks)])
+        units = word_units(keys, parts)
+        bits, slots, _ = find_bits(units)
+        np.add.at(alone, (slots[0], bits), np.repeat(np.concatenate([counts, counts]), units.length))
+    table[:NODES] = small_counts(alone)
+    for part, data in zip(*(read_files(files)[c] for c in ("part", "counts"))):
+        begin = WORDS_AT + part.as_py() * PART
+        table[begin : begin + PART] = np.frombuffer(data.as_buffer(), np.uint32)
+    return table
+
+
+def tokens(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Words of the texts, the hashes of all words and ends, and where each text's begin."""
+    found = find_words(texts)
+    codes = np.insert(found.codes, found.first[1:], np.full(len(texts), END_WORD)).view(np.int64)
+    return found, codes, found.first + np.arange(len(texts) + 1)
+
+
+class Mixer(NamedTuple):
+    """Weights by predictor and gate, and corrections by mixed opinion; all in log odds."""
+
+    weights: np.ndarray
+    refined: np.ndarray
+
+    @classmethod
+    def start(cls) -> Mixer:
+        return cls(np.full((3, GATES), 0.35), np.zeros(STEPS))
+
+    def follow(self, units: Units, first: np.ndarray, table: np.ndarray, seen: bool) -> tuple[np.ndarray, Mixer]:
+        """Bits that each text takes, and the mixer as the texts leave it on average.
+
+        Every text starts from this mixer and corrects its own copy as it goes on. Where the
+        texts were ``seen`` in training, each bit's own count is taken out first.
+        """
+        n = len(first) - 1
+        # Longer texts come first, so those that go on are always the first ones.
+        longest = np.argsort(-np.diff(first), kind="stable")
+        number = np.empty(n, np.int64)
+        number[longest] = np.arange(n)
+        weights = [np.tile(w, n) for w in self.weights.astype(np.float32)]
+        refined = np.tile(self.refined.astype(np.float32), n)
+        cost = np.zeros(n)
+        text = np.repeat(number, np.diff(first))
+        turn = (np.arange(len(text)) - np.repeat(first[:-1], np.diff(first))) // TURN
+        for current in range(int(turn.max(initial=0)) + 1):
+            at = np.flatnonzero(turn == current)
+            bits, slots, begins = find_bits(units.take(at))
+            of = np.repeat(text[at], np.diff(begins))
+            new = np.flatnonzero(np.diff(of, prepend=-1))
+            place = np.arange(len(of)) - np.repeat(new, np.diff(np.append(new, len(of))))
+            # All texts take their next stretch of bits together.
+            step = (place // STRIDE).astype(np.uint16)
+            order = np.argsort(step, kind="stable")
+            bits, of = bits.take(order).astype(np.uint32), of.take(order)
+            inputs, gate = [], of * GATES
+            for slot, scale in zip(slots, (0, 4, 1)):
+                pair = table.take(slot.take(order))
+                if seen:
+                    shift = bits << 4
+                    pair -= ((pair >> shift & 0xFFFF) > 0).astype(np.uint32) << shift
+                zeros, ones = pair & 0xFFFF, pair >> 16
+                inputs.append(LOGS.take(ones) - LOGS.take(zeros))
+                if scale:
+                    gate += scale * SURE.take(np.maximum(zeros, ones))
+            true, of_step = bits.astype(np.float32), of * STEPS
+            final = np.empty(len(of), np.float32)
+            cuts = np.concatenate([[0], np.cumsum(np.bincount(step))])
+            for begin, end in zip(cuts.tolist(), cuts[1:].tolist()):
+                part = slice(begin, end)
+                g, bit = gate[part], true[part]
+                x = [i[part] for i in inputs]
+                mixed = sum(w.take(g) * i for w, i in zip(weights, x))
+                np.clip(mixed, -8, 8, out=mixed)
+                spot = ((mixed + 8) * ((STEPS - 1) / 16) + 0.5).astype(np.int64) + of_step[part]
+                final[part] = mixed + refined.take(spot)
+                error = bit - 1 / (1 + np.exp(-mixed))
+                for w, i in zip(weights, x):
+                    change = np.bincount(g, error * i)
+                    w[: len(change)] += WEIGHT_RATE * change
+                change = np.bincount(spot, bit - 1 / (1 + np.exp(-final[part])))
+                refined[: len(change)] += REFINE_RATE * change
+            cost += np.bincount(of, np.log1p(np.exp((1 - 2 * true) * final)), minlength=n)
+        means = [w.reshape(n, GATES).mean(axis=0) for w in weights]
+        return cost[number] / np.log(2), Mixer(np.stack(means), refined.reshape(n, STEPS).mean(axis=0))
 
 
 class Model(NamedTuple):
-    code: Spelling
-    tables: list[np.ndarray]
+    """Where the trained tables lie in the shared folder, and the small parts that travel with the tasks."""
+
+    vocabulary: tuple[str, ...]
+    files: tuple[str, ...]
+    parts: int
+    letters: np.ndarray
     mixer: Mixer
-    costs: np.ndarray
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """Bits that each text with its end takes."""
-        spelled = spell(texts, self.code)
-        place = self.mixer.place([t.take(s) for t, s in zip(self.tables, spelled.slots)], spelled.last)
-        cost = self.costs.take(place + spelled.value * np.int32(256 * STEPS))
-        return np.add.reduceat(cost.astype(np.float64), spelled.first[:-1])
+    def table(self) -> np.ndarray:
+        table = read_predictors(self.vocabulary, self.files, self.parts)
+        table[BYTES_AT:WORDS_AT] = self.letters
+        return table
+
+    def follow(self, texts: pa.Array, seen: bool = False) -> tuple[np.ndarray, Mixer]:
+        """Bits that each text with its end takes, and the mixer that the texts leave."""
+        found, codes, first = tokens(texts)
+        units, first = find_units(found, read_vocabulary(self.vocabulary).find(codes)[0], first, self.parts)
+        return self.mixer.follow(units, first, self.table(), seen)
 
 
-def train_model(texts: DataFrame, sample: int = 400, longest: int = 10_000) -> Model:
-    """Learn from ``doc_id, text`` rows. All of them are counted.
+def count_contexts(texts: DataFrame, vocabulary: tuple[str, ...], parts: int) -> DataFrame:
+    """Counts of 0 and 1 in the slots after words, as rows ``part int, counts binary``.
 
-    Only the mixing weights are fitted on a bounded sample: the ``sample`` texts of up to ``longest`` bytes with
-    the lowest hash of doc_id. Their own counts are taken out first, so the
-    weights learn what a text unseen is like.
+    Tasks add up equal units with equal contexts before these are shuffled, and each part of the
+    slots is filled by one task as its rows stream in.
     """
 
-    def count_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for piece in pieces(batches):
-            body, bounds = text_bytes(piece.column("text"))
-            counts += np.bincount(LOWER[body], minlength=256)
-            counts[END] += len(bounds) - 1
-        yield from counter_rows(counts)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = read_vocabulary(vocabulary)
+        held = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+        def close() -> pa.RecordBatch:
+            keys, counts = held[0].view(np.int64), held[1].astype(np.int32)
+            part = (word_units(keys, parts).start - WORDS_AT) // PART
+            order = np.argsort(part.astype(np.uint16), kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            used = np.flatnonzero(np.diff(cuts))
+            chosen = [order[cuts[p] : cuts[p + 1]] for p in used]
+            blobs = [pa.array([c[at].tobytes() for at in chosen], pa.binary()) for c in (keys, counts)]
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *blobs], ["part", "units", "counts"])
 
-    rows = "part int, counts binary"
-    code = Spelling.build(sum_counters(texts.select("text").mapInArrow(count_bytes, rows), 256))
+        for piece in pieces(batches, limit=PIECE):
+            found, codes, first = tokens(piece.column("text"))
+            keys = find_units(found, words.find(codes)[0], first, parts)[0].key
+            keys = keys[keys > 0].view(np.uint64)
+            held = add_up(np.concatenate([held[0], keys]), np.concatenate([held[1], np.ones(len(keys), np.int64)]))
+            if len(held[0]) > 4_000_000:
+                yield close()
+                held = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        if len(held[0]):
+            yield close()
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, keys, counts in zip(batch.column("part").to_pylist(), batch.column("units"), batch.column("counts")):
+                table = filled.setdefault(part, np.zeros(2 * PART, np.int32))
+                units = word_units(np.frombuffer(keys.as_buffer(), np.int64), parts)
+                bits, slots, _ = find_bits(units)
+                n = np.repeat(np.frombuffer(counts.as_buffer(), np.int32), units.length)
+                for slot in slots[1:]:
+                    np.add.at(table, 2 * (slot - WORDS_AT - part * PART) + bits, n)
+        for part, table in filled.items():
+            data = small_counts(table.reshape(PART, 2)).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([data])], ["part", "counts"])
+
+    rows = texts.select("text").mapInArrow(count, "part int, units binary, counts binary")
+    return rows.repartition("part").mapInArrow(fill, "part int, counts binary")
+
+
+def count_letters(texts: DataFrame, vocabulary: tuple[str, ...]) -> np.ndarray:
+    """Counts of 0 and 1 in the slots of bytes, from the words that are spelled in them."""
+    size = WORDS_AT - BYTES_AT
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, one = np.zeros((CONTEXTS, SLOTS * 2), np.int32), np.int32(1)
+        words, counts = read_vocabulary(vocabulary), np.zeros(2 * size, np.int64)
         for piece in pieces(batches, limit=PIECE):
-            spelled = spell(piece.column("text"), code)
-            for i, slots in enumerate(spelled.slots):
-                np.add.at(counts[i], 2 * slots + spelled.value, one)
-        yield from counter_rows(counts.ravel())
-
-    counts = sum_counters(texts.select("text").mapInArrow(count, rows), CONTEXTS * SLOTS * 2)
-    counts = counts.reshape(CONTEXTS, SLOTS, 2)
-    tables = [log_odds(c[:, 0], c[:, 1]) for c in counts]
-    mixer = Mixer()
-    short = texts.where(F.octet_length("text").between(1, longest))
-    chosen = [r["text"] for r in short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text").collect()]
-    if chosen:
-        spelled = spell(pa.array(chosen, pa.string()), code)
-        opinions = []
-        for context, slots in zip(counts, spelled.slots):
-            seen = context[slots]
-            seen[np.arange(len(slots)), spelled.value] -= 1
-            opinions.append(log_odds(np.maximum(seen[:, 0], 0), np.maximum(seen[:, 1], 0)))
-        mixer.learn(opinions, spelled.value, spelled.last)
-    return Model(code, tables, mixer, mixer.costs())
+            found, codes, first = tokens(piece.column("text"))
+            units, _ = find_units(found, words.find(codes)[0], first, 1)
+            letters = np.flatnonzero(units.key == 0)
+            for begin in range(0, len(letters), TURN):
+                bits, slots, _ = find_bits(units.take(letters[begin : begin + TURN]))
+                for slot in slots:
+                    np.add.at(counts, 2 * (slot - BYTES_AT) + bits, 1)
+        yield from counter_rows(counts)
+
+    counts = sum_counters(texts.select("text").mapInArrow(count, "part int, counts binary"), 2 * size)
+    return small_counts(counts.reshape(size, 2))
+
+
+def train_model(texts: DataFrame, vocabulary: tuple[str, ...], words: int) -> Model:
+    """Learn from the ``text`` of all rows, which hold ``words`` words and ends.
+
+    The tables stay in the shared folder. Every text also trains the mixer, from the same start; the results are averaged.
+    """
+    parts = min(max(1 << (16 * words // PART).bit_length(), 1), MOST_PARTS)
+    files = materialize(texts.sparkSession, count_contexts(texts, vocabulary, parts), "predictors").inputFiles()
+    model = Model(vocabulary, tuple(files), parts, count_letters(texts, vocabulary), Mixer.start())
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(GATES * 3 + STEPS), 0
+        for piece in pieces(batches, limit=PIECE):
+            _, mixer = model.follow(piece.column("text"), seen=True)
+            total += piece.num_rows * np.concatenate([mixer.weights.ravel(), mixer.refined])
+            n += piece.num_rows
+        if n:
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "total": total, "n": np.full(len(total), n)})
+
+    learned = texts.select("text").mapInArrow(learn, "place long, total double, n long")
+    means = [r[1] for r in sorted(learned.groupBy("place").agg(F.sum("total") / F.sum("n")).collect())]
+    if not means:
+        return model
+    return model._replace(mixer=Mixer(np.reshape(means[: GATES * 3], (3, GATES)), np.array(means[GATES * 3 :])))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -255,25 +436,20 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = texts.where(training)
     counts = materialize(spark, word_counts(learned), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = train_model(learned)
-
-    def chance(n):
-        return np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    words, chances = top["word"].to_numpy(np.int64), chance(top["n"].to_numpy(np.float64))
+    # Words seen once are spelled like unseen ones, so they teach what those look like.
+    top = counts.where((F.col("n") > 1) | (F.col("word") == int(END_WORD))).orderBy(F.desc("n"), "word").limit(FREQUENT)
+    vocabulary = tuple(materialize(spark, top, "vocabulary").inputFiles())
+    model = train_model(learned, vocabulary, total)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = read_vocabulary(vocabulary)
         for piece in pieces(batches, limit=PIECE):
-            found = find_words(piece.column("text"))
-            ends = np.full(piece.num_rows, END_WORD)
-            codes = np.insert(found.codes, found.first[1:], ends).view(np.int64)
-            first = found.first + np.arange(piece.num_rows + 1)
-            at = np.minimum(np.searchsorted(words, codes), max(len(words) - 1, 0))
-            known = words[at] == codes if len(words) else np.zeros(len(codes), bool)
-            worth = np.where(known, chances[at], 0.0) if len(words) else np.zeros(len(codes))
+            found, codes, first = tokens(piece.column("text"))
+            n = words.find(codes)[1]
+            known = n > 0
+            worth = np.where(known, np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))), 0.0)
             rare = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-            bits = model.bits(piece.column("text"))
+            bits, _ = model.follow(piece.column("text"))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": piece.column("doc_id"),

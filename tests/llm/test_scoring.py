@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,12 +31,38 @@ def test_word_scores_equal_a_plain_count(spark, data_root, monkeypatch):
 
 
 def test_texts_do_not_change_each_others_score(spark):
-    texts = spark.createDataFrame([(i, "a small text number %d" % i) for i in range(50)], "doc_id long, text string")
-    model = scoring.train_model(texts)
-    import pyarrow as pa
+    learned = [(i, f"a small text number {i % 7} of many") for i in range(50)]
+    asked = [(100, "a small"), (101, "text"), (102, ""), (103, "é\x00 unheard"), (104, "number of many " * 3000)]
+    kind = "doc_id long, text string"
 
-    alone = [model.bits(pa.array([t]))[0] for t in ("a small", "text", "", "é\x00")]
-    assert model.bits(pa.array(["a small", "text", "", "é\x00"])).tolist() == pytest.approx(alone)
+    def scores(rows):
+        found = scoring.score_texts(spark.createDataFrame(learned + rows, kind), F.col("doc_id") < 100).collect()
+        return {r.doc_id: r.score for r in found if r.doc_id >= 100}
+
+    together = scores(asked)
+    assert scores(asked[:1]) | scores(asked[3:4]) == pytest.approx({i: together[i] for i in (100, 103)})
+    # A text that goes on alike is learned while it is read.
+    assert together[104] / 9000 > together[100] / 3 and together[103] < together[100]
+
+
+def test_held_out_texts_of_known_words_are_likelier_than_by_word_frequency(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    found = scoring.score_texts(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0 AND n_tokens > 30 AND n_known = n_tokens").collect()
+    assert len(found) > 10
+    assert sum(r.score > r.base_score for r in found) > 0.7 * len(found)
+    assert sum(r.score for r in found) > 0.85 * sum(r.base_score for r in found)
+
+
+def test_long_texts_are_scored_in_turns(monkeypatch):
+    text = pa.array(["some words that come again " * 400, None, "short"])
+    found, codes, first = scoring.tokens(text)
+    ranks = np.where(codes == codes[0], 0, 1 + codes % 50)
+    units, first = scoring.find_units(found, ranks, first, 1)
+    table = np.zeros(scoring.WORDS_AT + scoring.PART, np.uint32)
+    table[::3] = 5
+    whole, _ = scoring.Mixer.start().follow(units, first, table, False)
+    monkeypatch.setattr(scoring, "TURN", 700)
+    assert scoring.Mixer.start().follow(units, first, table, False)[0] == pytest.approx(whole, rel=0.05)
 
 
 def test_no_training_rows_and_no_rows(spark):
