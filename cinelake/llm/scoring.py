@@ -45,6 +45,8 @@ PIECE = 1 << 19
 TURN = 1 << 17
 # Bits of a text between two corrections of its weights.
 STRIDE = 512
+# Units that a task adds up before they are shuffled.
+HELD = 4_000_000
 # Opinions from -8 to 8 that are corrected apart, and how fast the mixer follows its errors.
 STEPS = 33
 WEIGHT_RATE = 0.002
@@ -318,10 +320,11 @@ def count_contexts(texts: DataFrame, vocabulary: tuple[str, ...], parts: int) ->
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = read_vocabulary(vocabulary)
-        held = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        held: list[np.ndarray] = []
 
         def close() -> pa.RecordBatch:
-            keys, counts = held[0].view(np.int64), held[1].astype(np.int32)
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            counts = counts.astype(np.int32)
             part = (word_units(keys, parts).start - WORDS_AT) // PART
             order = np.argsort(part.astype(np.uint16), kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -333,12 +336,11 @@ def count_contexts(texts: DataFrame, vocabulary: tuple[str, ...], parts: int) ->
         for piece in pieces(batches, limit=PIECE):
             found, codes, first = tokens(piece.column("text"))
             keys = find_units(found, words.find(codes)[0], first, parts)[0].key
-            keys = keys[keys > 0].view(np.uint64)
-            held = add_up(np.concatenate([held[0], keys]), np.concatenate([held[1], np.ones(len(keys), np.int64)]))
-            if len(held[0]) > 4_000_000:
+            held.append(keys[keys > 0])
+            if sum(map(len, held)) > HELD:
                 yield close()
-                held = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        if len(held[0]):
+                held = []
+        if held:
             yield close()
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
