@@ -46,14 +46,16 @@ def merge_rating_rows(
     table = catalog.require_identifier(table, "table")
     root = store_root.rstrip("/")
     catalog.ensure_database(spark, database, f"{root}/{database}.db")
-    batch = latest_per_key(mergeable(rows).select(*COLUMNS))
+    rows = mergeable(rows).select(*COLUMNS)
+    batch = latest_per_key(rows)
     location = f"{root}/{database}.db/{table}/v-{uuid.uuid4().hex}"
     if not catalog.table_exists(spark, database, table):
         _write_bucketed(batch, database, table, location, buckets)
         return catalog.read_table(spark, database, table)
 
     current = catalog.read_table(spark, database, table)
-    if _paired(current, batch, "right_outer").where(_newer()).isEmpty():
+    # A key's latest row is newer than the stored one if any of its rows is, so the rows needn't be reduced to tell.
+    if _paired(current, rows, "right_outer").where(_newer()).isEmpty():
         return current
     stored_buckets = _bucket_count(spark, database, table) or buckets
     merged = upsert(current, batch)
