@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
+from cinelake.llm import alignment
 from cinelake.llm.alignment import ByteTokens, align_texts, count_links
 from cinelake.llm.queries import aligned_tokens
 
@@ -77,6 +80,27 @@ def test_words_encode_as_whole_texts_do():
     assert ours.encode(texts) == [e.ids for e in plain_a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
 
 
+def test_each_word_is_tokenised_once(monkeypatch):
+    alignment.load.cache_clear()
+    asked, encode = [], alignment.PieceTokens.encode
+    monkeypatch.setattr(alignment.PieceTokens, "encode", lambda self, texts: asked.extend(texts) or encode(self, texts))
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a film of a year " * 50 + "end", "of a film"], "part": [0, 0]})
+    for _ in range(2):
+        assert sum(b.num_rows for b in alignment._align(A, B)([texts])) == 2
+    assert sorted(asked) == ["a", "end", "film", "of", "year"]
+
+
+def test_windows_have_the_tokens_of_the_whole_text():
+    signs = random.Random(5)
+    # Made up for the test: words, marks and many kinds of white space in any order.
+    letters = ["a", "B", "é", " ", " ", " ", "\n", "\t", "\x1d", "\x85", "\u3000", "1", ".", "'s", "\u0301", "\ufb01", "\ud55c"]
+    texts = ["".join(signs.choices(letters, k=40)) for _ in range(2000)]
+    a, b = ByteTokens(A), alignment.PieceTokens(B)
+    for side in (a, b):
+        for text, whole in zip(texts, side.encode(texts)):
+            assert [i for ids in side.encode(b.windows(text)) for i in ids] == whole
+
+
 def test_blocks_of_one_task_share_what_they_remember(spark):
     # A text of its own block each, in one task.
     rows = [(i, f"film number {i} was seen " * 200_000) for i in range(3)]
