@@ -53,6 +53,25 @@ def test_held_out_texts_of_known_words_are_likelier_than_by_word_frequency(spark
     assert sum(r.score for r in found) > 0.85 * sum(r.base_score for r in found)
 
 
+def test_opinions_are_the_log_odds_of_the_counts():
+    counts = np.array([0, 5, 3 << 16 | 1, 20 << 16 | 20], np.uint32)
+    odds = [0, math.log(0.4 / 5.4), math.log(3.4 / 1.4), 0]
+    found = scoring.opinions(counts, False)
+    assert found == pytest.approx(odds, abs=1e-5) and (found.view(np.uint32) & 3).tolist() == [0, 2, 2, 3]
+    # A slot's number for a 0, then for a 1, each without the bit's own count.
+    seen = scoring.opinions(counts, True).reshape(4, 2)
+    assert seen[2] == pytest.approx([math.log(3.4 / 0.4), math.log(2.4 / 1.4)], abs=1e-5)
+
+
+def test_words_are_found_by_hash():
+    # Hashes at both ends of the range, and many that begin alike.
+    words = np.unique(np.concatenate([np.arange(-50, 50) * 7, [-(1 << 63), (1 << 63) - 1], np.arange(1, 40) << 57]))
+    vocabulary = scoring.Vocabulary.of(words[::-1], np.arange(1, len(words) + 1))
+    ranks, counts = vocabulary.find(np.concatenate([words, words[1:-1] + 1]))
+    assert counts[: len(words)].tolist() == list(range(len(words), 0, -1)) and ranks[0] == 1
+    assert not counts[len(words) :].any() and not ranks[len(words) :].any()
+
+
 def test_long_texts_are_scored_in_turns(monkeypatch):
     text = pa.array(["some words that come again " * 400, None, "short"])
     found, codes, first = scoring.tokens(text)
