@@ -72,6 +72,17 @@ def test_words_are_found_by_hash():
     assert not counts[len(words) :].any() and not ranks[len(words) :].any()
 
 
+def test_bits_are_looked_up_in_text_order():
+    found, codes, first = scoring.tokens(pa.array(["Some words unheard", None, "words some words"]))
+    ranks = np.where(codes == codes[0], 0, 1 + codes % 5000)
+    units, _ = scoring.find_units(found, ranks, first, 4)
+    opinions = scoring.look_up(units, np.ones(scoring.WORDS_AT + 4 * scoring.PART, np.float32), False)
+    spelled = f"{scoring.SPELLED:05b}" + "".join(f"{b:08b}" for b in b"some ")
+    expected = "".join(f"{r.bit_length() - 1:05b}" + f"{r:b}"[1:] if r else spelled for r in ranks.tolist())
+    assert "".join(map(str, opinions[0].view(np.int32) & 1)) == expected
+    assert all(len(o) == len(expected) and np.allclose(o, 1) for o in opinions)
+
+
 def test_long_texts_are_scored_in_turns(monkeypatch):
     text = pa.array(["some words that come again " * 400, None, "short"])
     found, codes, first = scoring.tokens(text)
